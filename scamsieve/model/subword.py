@@ -1,0 +1,107 @@
+"""Subword encoding: WordPiece token ids with special tokens, at most 256 positions.
+
+A vocabulary is supplied by the caller, or derived from a table by Spark with
+:func:`build_vocabulary` (word counts are a distributed aggregate; only the
+``max_words`` most frequent words and the characters seen reach the driver).
+Encoding runs in an iterator Pandas UDF that builds the tokenizer once per task
+from a broadcast vocabulary and encodes Arrow batches of texts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from scamsieve.functions import text as TX
+
+PAD, UNK, CLS, SEP, MASK = "[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"
+SPECIAL_TOKENS = (PAD, UNK, CLS, SEP, MASK)
+MAX_POSITIONS = 256
+CONTINUATION = "##"
+
+ENCODED = T.StructType([
+    T.StructField("input_ids", T.ArrayType(T.IntegerType())),
+    T.StructField("attention_mask", T.ArrayType(T.IntegerType())),
+])
+
+
+def build_vocabulary(
+    df: DataFrame,
+    text_col: str = "text",
+    max_words: int = 20_000,
+    max_chars: int = 5_000,
+    min_count: int = 2,
+) -> dict[str, int]:
+    """Special tokens, characters (plain and ``##`` continuation) and frequent words.
+
+    Words follow the package's token rule on lower-cased text. The result has at
+    most ``5 + 2 * max_chars + max_words`` entries.
+    """
+    words = df.select(F.explode(TX.tokens(text_col, None)).alias("w"))
+    counts = words.groupBy("w").agg(F.count(F.lit(1)).alias("n"))
+    top_words = (
+        counts.where(F.col("n") >= min_count)
+        .orderBy(F.col("n").desc(), F.col("w"))
+        .limit(max_words)
+        .collect()
+    )
+    chars = (
+        counts.select(F.explode(F.regexp_extract_all("w", F.lit("(?s)."), F.lit(0))).alias("c"), "n")
+        .groupBy("c")
+        .agg(F.sum("n").alias("n"))
+        .orderBy(F.col("n").desc(), F.col("c"))
+        .limit(max_chars)
+        .collect()
+    )
+    vocab: dict[str, int] = {}
+    for token in SPECIAL_TOKENS:
+        vocab.setdefault(token, len(vocab))
+    for r in chars:
+        vocab.setdefault(r["c"], len(vocab))
+        vocab.setdefault(CONTINUATION + r["c"], len(vocab))
+    for r in top_words:
+        vocab.setdefault(r["w"], len(vocab))
+    return vocab
+
+
+def encode_subword(
+    df: DataFrame,
+    vocab: Mapping[str, int],
+    text_col: str = "text",
+    max_len: int = MAX_POSITIONS,
+    out_col: str = "encoded",
+) -> DataFrame:
+    """Append ``out_col`` = struct(input_ids, attention_mask); null text gives null."""
+    missing = [t for t in SPECIAL_TOKENS if t not in vocab]
+    if missing:
+        raise ValueError(f"vocabulary lacks special token(s): {missing}")
+    shared = df.sparkSession.sparkContext.broadcast(dict(vocab))
+    # Plain values only: the function below is shipped to Python workers by value
+    # and must not need this package to be importable there.
+    unk, cls, sep = UNK, CLS, SEP
+
+    @F.pandas_udf(ENCODED)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
+
+        table = shared.value
+        tokenizer = Tokenizer(models.WordPiece(vocab=table, unk_token=unk, max_input_chars_per_word=100))
+        tokenizer.normalizer = normalizers.Lowercase()
+        tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+        tokenizer.post_processor = processors.TemplateProcessing(
+            single=f"{cls} $A {sep}", special_tokens=[(cls, table[cls]), (sep, table[sep])]
+        )
+        tokenizer.enable_truncation(max_length=max_len)
+        for texts in batches:
+            present = texts.notna()
+            encodings = tokenizer.encode_batch(texts.fillna("").astype(str).tolist())
+            ids = [e.ids if ok else None for e, ok in zip(encodings, present)]
+            masks = [e.attention_mask if ok else None for e, ok in zip(encodings, present)]
+            yield pd.DataFrame({"input_ids": ids, "attention_mask": masks})
+
+    encoded = encode(F.col(text_col))
+    return df.withColumn(out_col, F.when(F.col(text_col).isNotNull(), encoded))

@@ -350,3 +350,21 @@ def heldout_errors(spark: SparkSession, folder: str) -> DataFrame:
         "predicted",
         F.round(S.scam_probability("logits"), S.DIGITS).alias("scam_probability"),
     )
+
+
+def tokenize_subword(spark: SparkSession, folder: str) -> DataFrame:
+    """SMS texts as WordPiece ids with [CLS]/[SEP] and at most 256 positions.
+
+    The vocabulary is derived from the SMS texts themselves by a Spark word count
+    (frequent words plus every character seen, as first and continuation pieces).
+    """
+    from scamsieve.model.subword import build_vocabulary, encode_subword
+
+    sms = _normalized(spark, folder, LB.SMS).select("row_id", "text")
+    vocab = build_vocabulary(sms, "text")
+    encoded = encode_subword(sms, vocab, "text")
+    return encoded.select(
+        "row_id",
+        F.col("encoded.input_ids").alias("input_ids"),
+        F.col("encoded.attention_mask").alias("attention_mask"),
+    )
