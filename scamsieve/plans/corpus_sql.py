@@ -143,6 +143,8 @@ SELECT text, label, category, source, source_rank, row_id FROM unioned"""
 DEDUP_KEEP_FIRST_SQL = CORPUS_CTES_SQL + """
 SELECT text, label, category, source, row_id FROM deduped"""
 
+CORPUS_CSV_ROUNDTRIP_SQL = CORPUS_CTES_SQL + "SELECT text, label, category FROM corpus"
+
 SHUFFLE_SEEDED_SQL = CORPUS_CTES_SQL + "SELECT text, position FROM corpus"
 
 SPLIT_STRATIFIED_SQL = CORPUS_CTES_SQL + "SELECT text, label, category, split FROM split_rows"
@@ -272,6 +274,16 @@ GROUP BY substring(text, 1, 512) HAVING count(DISTINCT text) >= 2"""
 TOKENIZE_TEXT_SQL = f"""
 SELECT row_id, list_slice(regexp_extract_all(lower(sms), '{_TOKEN}'), 1, 254) AS tokens FROM sms_raw"""
 
+PAD_AND_MASK_SQL = f"""
+WITH t AS (
+  SELECT row_id, list_slice(regexp_extract_all(lower(sms), '{_TOKEN}'), 1, 254) AS tokens
+  FROM sms_raw WHERE sms IS NOT NULL
+),
+l AS (SELECT max(len(tokens)) AS n FROM t)
+SELECT row_id, list_resize(tokens, l.n, '[PAD]') AS padded,
+       list_resize(list_transform(tokens, lambda x: 1), l.n, 0) AS mask
+FROM t, l"""
+
 # Fixed-weight scoring of corpus rows and the held-out metrics derived from it.
 _SCORED_SPLIT = CORPUS_CTES_SQL + f""",
 scored AS (
