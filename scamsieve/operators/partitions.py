@@ -1,0 +1,21 @@
+"""Spreading CPU-heavy narrow work over the cluster's cores.
+
+Scoring and tokenising are narrow maps whose parallelism is the input's. A
+large input arrives in many file splits, but a small, well-compressed file can
+arrive as one or two splits and leave most cores idle. When a frame has fewer
+partitions than the session's default parallelism it is redistributed
+round-robin first; otherwise it is returned as is, so a large input pays no
+extra shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` (default: default parallelism) partitions."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

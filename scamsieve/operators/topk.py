@@ -9,8 +9,8 @@ order key is a uniformly distributed hex digest, which allows a cheaper plan:
    counts are a partial (map-side) aggregate, so hot groups cost nothing extra.
 2. Running totals over the small count table give, per group, the bucket where
    the k-th row lies and how many rows lie before it.
-3. Repeat on the boundary bucket with the next digits (default: two levels of
-   three hex digits, so the boundary bucket holds 1/16.7M of the group).
+3. While a boundary bucket is still large, repeat on it with the next digits
+   (at most two levels of three hex digits: 1/16.7M of the group remains).
 4. Keep the rows below the boundary, rank only the few inside it.
 
 Only per-group boundaries reach the driver (one row per group that exceeds k,
@@ -28,6 +28,8 @@ from pyspark.sql import types as T
 
 DEFAULT_LEVEL_DIGITS = (3, 3)
 DEFAULT_MAX_GROUPS = 100_000
+# A boundary bucket this small is ranked directly instead of refined further.
+DEFAULT_MAX_CANDIDATES = 200_000
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -43,6 +45,7 @@ def smallest_per_group(
     k: int,
     level_digits: Sequence[int] = DEFAULT_LEVEL_DIGITS,
     max_groups: int = DEFAULT_MAX_GROUPS,
+    max_candidates: int = DEFAULT_MAX_CANDIDATES,
 ) -> DataFrame:
     """Rows of ``df`` that are among the ``k`` smallest ``(key, tiebreak)`` of their group.
 
@@ -86,6 +89,7 @@ def smallest_per_group(
                     F.col("_bucket").alias("b"),
                     (F.col("_cum") - F.col("_n")).alias("before"),
                     (F.col("_prefix") if state is not None else F.lit("")).alias("p"),
+                    F.col("_n").alias("n"),
                 )
             ).alias("_m")
         )
@@ -98,7 +102,7 @@ def smallest_per_group(
         ]
         state = spark.createDataFrame(state_rows, state_schema)
         prefix_len += digits
-        if not state_rows:
+        if all(r["_m"]["n"] <= max_candidates for r in rows):
             break
 
     # Rows of groups with no boundary (n <= k) are all kept.

@@ -20,6 +20,7 @@ from scamsieve.operators import corpus as C
 from scamsieve.operators import metrics as M
 from scamsieve.operators import split as SP
 from scamsieve.operators.fixed_model import TokenWeightModel
+from scamsieve.operators.partitions import spread
 from scamsieve.plans import prepare as P
 from scamsieve.session import folder_key, run_dir
 from scamsieve.sources import labelled as LB
@@ -360,7 +361,7 @@ def tokenize_subword(spark: SparkSession, folder: str) -> DataFrame:
     """
     from scamsieve.model.subword import build_vocabulary, encode_subword
 
-    sms = _normalized(spark, folder, LB.SMS).select("row_id", "text")
+    sms = spread(_normalized(spark, folder, LB.SMS).select("row_id", "text"))
     vocab = build_vocabulary(sms, "text")
     encoded = encode_subword(sms, vocab, "text")
     return encoded.select(

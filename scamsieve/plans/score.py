@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scamsieve.functions import scores as S
 from scamsieve.functions import text as TX
 from scamsieve.operators.fixed_model import TokenWeightModel
+from scamsieve.operators.partitions import spread
 from scamsieve.sources import schemas
 from scamsieve.sources.tables import SourceUnavailable, read_declared
 
@@ -37,7 +38,11 @@ def load_fixed_model(spark: SparkSession, weights_path: str, bias: float = -2.0)
 
 
 def score_frame(df: DataFrame, model, text_col: str = "text", clean: bool = False) -> DataFrame:
-    """``df`` plus ``label, confidence, scam_probability, legit_probability``."""
+    """``df`` plus ``label, confidence, scam_probability, legit_probability``.
+
+    Scoring is CPU-bound, so an input with fewer partitions than cores is spread first.
+    """
+    df = spread(df)
     if clean:
         work = df.withColumn("_scored_text", TX.clean_text(text_col))
         scored = model.append_logits(work, "_scored_text", "_logits").drop("_scored_text")
