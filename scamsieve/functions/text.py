@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 # The whitespace code points a Python ``str.strip()`` removes: U+0009-000D,
 # U+001C-0020, U+0085, U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F,
-# U+205F and U+3000. Spark's ``trim`` removes only spaces, so a regex is used.
-WHITESPACE_CLASS = (
-    r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# U+205F and U+3000. Spark's ``trim`` removes only spaces, so ``btrim`` is given
+# the whole set.
+WHITESPACE_CHARS = "".join(
+    chr(c)
+    for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680,
+              *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
-OUTER_WHITESPACE = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 
 # ASCII control characters deleted by cleaning: all but tab, LF and CR.
-CONTROL_CHARS = r"[\x{00}-\x{08}\x{0B}\x{0C}\x{0E}-\x{1F}\x{7F}]"
+CONTROL_CHARS = "".join(chr(c) for c in [*range(0x00, 0x09), 0x0B, 0x0C, *range(0x0E, 0x20), 0x7F])
 
 # A token is a maximal run of letters and digits, or one character of any other
 # category except separators (Z) and control/format/unassigned (C).
@@ -36,13 +37,16 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_outer(text: Column | str) -> Column:
-    """Remove leading and trailing runs of whitespace code points; null stays null."""
-    return F.regexp_replace(_col(text), OUTER_WHITESPACE, "")
+    """Remove leading and trailing runs of whitespace code points; null stays null.
+
+    ``btrim`` only walks the two ends of the string, unlike a regular expression.
+    """
+    return F.btrim(_col(text), F.lit(WHITESPACE_CHARS))
 
 
 def delete_controls(text: Column | str) -> Column:
-    """Delete ASCII control characters other than tab, LF and CR."""
-    return F.regexp_replace(_col(text), CONTROL_CHARS, "")
+    """Delete ASCII control characters other than tab, LF and CR (one pass)."""
+    return F.translate(_col(text), CONTROL_CHARS, "")
 
 
 def clean_text(text: Column | str) -> Column:

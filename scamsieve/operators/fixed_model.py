@@ -50,6 +50,9 @@ class TokenWeightModel:
             return JoinedTokenWeightModel(table.select("token", "weight"), bias, max_tokens)
         return cls(tuple((r["token"], float(r["weight"])) for r in rows), bias, max_tokens)
 
+    def _known_tokens(self) -> Column:
+        return F.array(*[F.lit(token) for token, _ in self.weights]).cast("array<string>")
+
     def _weight_map(self) -> Column:
         pairs: list[Column] = []
         for token, weight in self.weights:
@@ -59,20 +62,27 @@ class TokenWeightModel:
         return F.create_map(*pairs)
 
     def z(self, text: Column | str) -> Column:
-        """Scam logit ``z`` of a text column; null text gives null."""
-        toks = F.array_distinct(TX.tokens(text, self.max_tokens))
+        """Scam logit ``z`` of a text column; null text gives null.
+
+        ``array_intersect`` (a hash-set operation) keeps the distinct tokens that
+        have a weight, so the weight lookups run only for those few tokens.
+        """
+        present = F.array_intersect(TX.tokens(text, self.max_tokens), self._known_tokens())
         wmap = self._weight_map()
         total = F.aggregate(
-            toks,
+            present,
             F.lit(0.0),
             lambda acc, t: acc + F.coalesce(F.try_element_at(wmap, t), F.lit(0.0)),
         )
         return F.lit(self.bias) + total
 
     def logits(self, text: Column | str) -> Column:
-        """``[0, z]`` as ``array<double>``; null text gives null."""
-        zc = self.z(text)
-        return F.when(zc.isNotNull(), F.array(F.lit(0.0), zc))
+        """``[0, z]`` as ``array<double>``; null text gives null.
+
+        The null test is on the text, so the tokenising expression appears once.
+        """
+        text_col = F.col(text) if isinstance(text, str) else text
+        return F.when(text_col.isNotNull(), F.array(F.lit(0.0), self.z(text_col)))
 
     def append_logits(self, df: DataFrame, text_col: str = "text", out_col: str = "logits") -> DataFrame:
         return df.withColumn(out_col, self.logits(text_col))

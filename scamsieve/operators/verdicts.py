@@ -46,7 +46,9 @@ def probability_quantiles(
     most rows is summarised map-side without being gathered in one task.
     """
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    agg = scored.where(F.col(prob_col).isNotNull()).groupBy(group_col).agg(
+    # percentile_approx skips nulls; a filter on the probability here would be
+    # pushed below the scoring projection and evaluate the model twice.
+    agg = scored.groupBy(group_col).agg(
         F.percentile_approx(prob_col, qs, accuracy).alias("_values")
     )
     return agg.select(

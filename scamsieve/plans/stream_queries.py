@@ -8,8 +8,11 @@ the written result.
 
 from __future__ import annotations
 
+import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession
 
+from scamsieve import paths
 from scamsieve.model import classifier as CL
 from scamsieve.plans import score as SC
 from scamsieve.session import folder_key, run_dir
@@ -23,6 +26,17 @@ def _stream(spark: SparkSession, folder: str) -> DataFrame:
     return ST.read_message_stream(spark, folder, file_glob=INBOUND_FILES, max_files_per_trigger=1)
 
 
+def _spread_to(spark: SparkSession, folder: str) -> int | None:
+    """Cores to spread micro-batches over when the stream's files are fewer than cores.
+
+    Each Parquet file is read by as few tasks as it has row groups; a handful of
+    large files would leave most cores idle while scoring. Many files need no help.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    files = [n for n in paths.children(spark, folder) if fnmatch.fnmatch(n, INBOUND_FILES)]
+    return cores if len(files) < cores else None
+
+
 def _dirs(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
     base = run_dir(spark, name, folder_key(folder))
     return f"{base}/output", f"{base}/checkpoint"
@@ -33,21 +47,25 @@ def stream_score_inbound(spark: SparkSession, folder: str) -> DataFrame:
     model = SC.load_fixed_model(spark, table_path(folder, "token_weights"))
     out, ckpt = _dirs(spark, "stream_score", folder)
     cols = ["msg_id", "channel", "arrived_at", "text", *SC.VERDICT_COLUMNS]
-    return ST.score_to_table(spark, _stream(spark, folder), model, out, ckpt, cols)
+    return ST.score_to_table(
+        spark, _stream(spark, folder), model, out, ckpt, cols, _spread_to(spark, folder)
+    )
 
 
 def stream_verdict_report(spark: SparkSession, folder: str) -> DataFrame:
     """Review line (excerpt, verdict wording, percentage) per non-blank arriving message."""
     model = SC.load_fixed_model(spark, table_path(folder, "token_weights"))
     out, ckpt = _dirs(spark, "stream_report", folder)
-    return ST.review_to_table(spark, _stream(spark, folder), model, out, ckpt)
+    return ST.review_to_table(spark, _stream(spark, folder), model, out, ckpt, _spread_to(spark, folder))
 
 
 def stream_channel_verdict_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts of scam and legit verdicts per channel over the stream."""
     model = SC.load_fixed_model(spark, table_path(folder, "token_weights"))
     out, ckpt = _dirs(spark, "stream_counts", folder)
-    return ST.count_verdicts_to_table(spark, _stream(spark, folder), model, out, ckpt)
+    return ST.count_verdicts_to_table(
+        spark, _stream(spark, folder), model, out, ckpt, min_partitions=_spread_to(spark, folder)
+    )
 
 
 def stream_score_inbound_trained(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,4 +75,6 @@ def stream_score_inbound_trained(spark: SparkSession, folder: str) -> DataFrame:
     model = CL.load_model(spark, trained_model_path(spark, folder))
     out, ckpt = _dirs(spark, "stream_score_trained", folder)
     cols = ["msg_id", "arrived_at", "text", *SC.VERDICT_COLUMNS]
-    return ST.score_to_table(spark, _stream(spark, folder), model, out, ckpt, cols)
+    return ST.score_to_table(
+        spark, _stream(spark, folder), model, out, ckpt, cols, _spread_to(spark, folder)
+    )

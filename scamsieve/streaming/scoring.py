@@ -48,9 +48,18 @@ def non_blank(stream: DataFrame, text_col: str = "text") -> DataFrame:
     return kept.withColumn(text_col, F.col(STRIPPED)).drop(STRIPPED)
 
 
-def scored_stream(stream: DataFrame, model, text_col: str = "text") -> DataFrame:
-    """Non-blank rows with label, confidence and both rounded probabilities."""
-    scored = model.append_logits(non_blank(stream, text_col), text_col, "_logits")
+def scored_stream(
+    stream: DataFrame, model, text_col: str = "text", min_partitions: int | None = None
+) -> DataFrame:
+    """Non-blank rows with label, confidence and both rounded probabilities.
+
+    With ``min_partitions`` each micro-batch is redistributed round-robin before
+    scoring, for sources whose files arrive as few, large, unsplittable chunks.
+    """
+    rows = non_blank(stream, text_col)
+    if min_partitions:
+        rows = rows.repartition(min_partitions)
+    scored = model.append_logits(rows, text_col, "_logits")
     return S.with_verdict(scored, "_logits").drop("_logits")
 
 
@@ -83,9 +92,10 @@ def score_to_table(
     output_path: str,
     checkpoint_path: str,
     columns: list[str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Score a message stream into an append-only table and return the table."""
-    frame = scored_stream(stream, model)
+    frame = scored_stream(stream, model, min_partitions=min_partitions)
     if columns:
         frame = frame.select(*columns)
     run_to_table(frame, output_path, checkpoint_path)
@@ -98,10 +108,13 @@ def review_to_table(
     model,
     output_path: str,
     checkpoint_path: str,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Append one review line per non-blank arriving message."""
     frame = V.review_lines(
-        scored_stream(stream, model), keep=("msg_id", "arrived_at"), with_scores=False
+        scored_stream(stream, model, min_partitions=min_partitions),
+        keep=("msg_id", "arrived_at"),
+        with_scores=False,
     )
     run_to_table(frame, output_path, checkpoint_path)
     return spark.read.parquet(output_path)
@@ -133,13 +146,14 @@ def count_verdicts_to_table(
     output_path: str,
     checkpoint_path: str,
     group_cols: tuple[str, ...] = ("channel", "label"),
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Running counts of scored deliveries per group, kept in checkpointed state.
 
     Each micro-batch writes the complete, current counts as a snapshot; the
     result is the newest snapshot.
     """
-    counts = scored_stream(stream, model).groupBy(*group_cols).agg(F.count(F.lit(1)).alias("rows"))
+    counts = scored_stream(stream, model, min_partitions=min_partitions).groupBy(*group_cols).agg(F.count(F.lit(1)).alias("rows"))
     query = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_path)

@@ -57,8 +57,15 @@ def test_clean_matches_python(spark, values):
     assert run(spark, values, TX.clean_text) == [py_clean(v) for v in values]
 
 
+# Letters assigned after the JVM's Unicode version would be unassigned (category C)
+# there, so the comparison draws characters that older Unicode already assigned.
+ASSIGNED_LONG_AGO = st.characters(blacklist_categories=("Cs", "Cn")).filter(
+    lambda c: unicodedata.ucd_3_2_0.category(c) != "Cn"
+)
+
+
 @settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cn")), max_size=40), min_size=1, max_size=10))
+@given(st.lists(st.text(alphabet=ASSIGNED_LONG_AGO, max_size=40), min_size=1, max_size=10))
 def test_tokens_match_python_regex(spark, values):
     got = run(spark, values, lambda c: TX.tokens(c, 254))
     want = [TOKENS.findall(v.lower())[:254] for v in values]
