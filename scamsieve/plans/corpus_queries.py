@@ -161,6 +161,8 @@ def pad_and_mask(spark: SparkSession, folder: str, pad_token: str = "[PAD]") ->
 # --- corpus stages -------------------------------------------------------------
 
 def _build(spark: SparkSession, folder: str, materialize: bool = True) -> C.CorpusBuild:
+    """The corpus build; ``materialize`` checkpoints the corpus for queries that
+    read it more than once (split assignment, scoring with the split)."""
     return P.build_from_folder(spark, folder, materialize=materialize)
 
 
@@ -177,13 +179,13 @@ def union_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     """One row per exact cleaned text: earliest source, scam before legit, lowest row id."""
-    build = _build(spark, folder)
+    build = _build(spark, folder, materialize=False)
     return build.corpus.select("text", "label", "category", "source", "row_id")
 
 
 def shuffle_seeded(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus texts with their repeatable shuffled position, 0 to n-1."""
-    return _build(spark, folder).corpus.select("text", "position")
+    return _build(spark, folder, materialize=False).corpus.select("text", "position")
 
 
 def prepare_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +202,7 @@ def prepare_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as CSV with a header and read it back with a declared schema."""
-    corpus = _build(spark, folder).corpus
+    corpus = _build(spark, folder, materialize=False).corpus
     path = run_dir(spark, "csv", folder_key(folder)) + "/corpus_csv"
     write_corpus_csv(corpus, path)
     return read_corpus_csv(spark, path)
@@ -208,12 +210,12 @@ def corpus_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total, scam and legit rows of the finished corpus."""
-    return P.corpus_totals(_build(spark, folder).corpus)
+    return P.corpus_totals(_build(spark, folder, materialize=False).corpus)
 
 
 def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Scam and legit examples per channel after cleaning and deduplication."""
-    return P.corpus_profile(_build(spark, folder).corpus)
+    return P.corpus_profile(_build(spark, folder, materialize=False).corpus)
 
 
 def source_class_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +225,7 @@ def source_class_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows surviving each corpus stage: labelled, capped, cleaned, deduplicated."""
-    return P.stage_row_counts(_build(spark, folder))
+    return P.stage_row_counts(_build(spark, folder, materialize=False))
 
 
 def label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
