@@ -68,14 +68,24 @@ def corpus_profile(corpus: DataFrame) -> DataFrame:
 
 
 def source_class_counts(build: CorpusBuild) -> DataFrame:
-    """Scam and legit rows each source contributes after the cap, before cleaning."""
-    return (
-        build.union.groupBy("source")
-        .agg(
-            F.count_if(F.col("label") == 1).alias("scam"),
-            F.count_if(F.col("label") == 0).alias("legit"),
-        )
-        .select("source", "scam", "legit")
+    """Scam and legit rows each source contributes after the cap, before cleaning.
+
+    Every source that was read gets a row, with zeros when none of its rows
+    had a usable label.
+    """
+    spark = build.union.sparkSession
+    names = list(build.ingested.labelled)
+    if build.ingested.seeds is not None:
+        names.append(LB.SEED_SOURCE)
+    read = spark.createDataFrame([(n,) for n in names], "source string")
+    counts = build.union.groupBy("source").agg(
+        F.count_if(F.col("label") == 1).alias("scam"),
+        F.count_if(F.col("label") == 0).alias("legit"),
+    )
+    return read.join(F.broadcast(counts), "source", "left").select(
+        "source",
+        F.coalesce(F.col("scam"), F.lit(0)).cast("long").alias("scam"),
+        F.coalesce(F.col("legit"), F.lit(0)).cast("long").alias("legit"),
     )
 
 
@@ -123,7 +133,7 @@ def prepare(
     """Build the corpus and write it under ``output_path``.
 
     Writes ``corpus`` (Parquet), ``corpus_csv`` (CSV with a header),
-    ``ingest_status`` (per-source read status and counts), ``dropped_labels``
+    ``label_stats``, ``ingest_status`` (per-source read status and counts), ``dropped_labels``
     (rows dropped per source and raw label), ``totals`` and ``profile``.
     Unreadable sources are skipped and reported; the job fails only when no
     source and no seed row remains.
@@ -135,8 +145,13 @@ def prepare(
     build.corpus.write.mode(mode).parquet(corpus_path)
     written = spark.read.parquet(corpus_path)
     write_corpus_csv(written, csv_path, mode)
-    ingested.status.write.mode(mode).parquet(f"{out}/ingest_status")
-    ingested.dropped.write.mode(mode).parquet(f"{out}/dropped_labels")
+    # One pass over each source gives both its status and its drop counts.
+    ingested.label_stats.write.mode(mode).parquet(f"{out}/label_stats")
+    stats = spark.read.parquet(f"{out}/label_stats")
+    LB.status_from_stats(stats).unionByName(ingested.skipped_status).write.mode(mode).parquet(
+        f"{out}/ingest_status"
+    )
+    LB.dropped_from_stats(stats).write.mode(mode).parquet(f"{out}/dropped_labels")
     corpus_totals(written).write.mode(mode).parquet(f"{out}/totals")
     corpus_profile(written).write.mode(mode).parquet(f"{out}/profile")
     return PrepareResult(

@@ -122,14 +122,24 @@ def seed_rows(seeds: DataFrame, rank: int = SEED_RANK) -> DataFrame:
 
 @dataclass
 class Ingested:
-    """Result of reading every source: survivors, per-source status and drops."""
+    """Result of reading every source: survivors, label statistics and skips."""
 
     normalized: dict[str, DataFrame]  # name -> normalised rows of sources that were read
     labelled: dict[str, DataFrame]  # name -> rows with a usable label
     seeds: DataFrame | None
-    status: DataFrame
-    dropped: DataFrame
+    label_stats: DataFrame  # source, source_rank, usable, raw_label (if unusable), rows
     skipped: dict[str, str]  # name -> error message
+    skipped_status: DataFrame  # status rows of skipped sources
+
+    @property
+    def status(self) -> DataFrame:
+        """Per source: ok or skipped, the error, rows read and rows with a usable label."""
+        return status_from_stats(self.label_stats).unionByName(self.skipped_status)
+
+    @property
+    def dropped(self) -> DataFrame:
+        """Rows dropped per source and raw label value (null labels form their own row)."""
+        return dropped_from_stats(self.label_stats)
 
 
 _STATUS_SCHEMA = T.StructType([
@@ -141,13 +151,47 @@ _STATUS_SCHEMA = T.StructType([
     T.StructField("rows_kept", T.LongType()),
 ])
 
-_DROPPED_SCHEMA = T.StructType([
+_STATS_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
+    T.StructField("source_rank", T.IntegerType()),
+    T.StructField("usable", T.BooleanType()),
     T.StructField("raw_label", T.StringType()),
     T.StructField("rows", T.LongType()),
 ])
 
 
+def label_stats(normalized: DataFrame, spec: SourceSpec) -> DataFrame:
+    """One pass over a source: row counts per (usable, raw label if unusable).
+
+    The groups are the usable rows plus one per distinct rejected value, and the
+    count is aggregated map-side, so a source is read once for both its status
+    and its drop report.
+    """
+    usable = label_expr(spec).isNotNull()
+    return normalized.groupBy(
+        usable.alias("usable"), F.when(~usable, F.col("raw_label")).alias("raw_label")
+    ).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(spec.name).alias("source"), F.lit(spec.rank).alias("source_rank"),
+        "usable", "raw_label", "rows",
+    )
+
+
+def status_from_stats(stats: DataFrame) -> DataFrame:
+    return stats.groupBy("source", "source_rank").agg(
+        F.sum("rows").cast("long").alias("rows_read"),
+        F.sum(F.when(F.col("usable"), F.col("rows")).otherwise(F.lit(0))).cast("long").alias("rows_kept"),
+    ).select(
+        "source", F.col("source_rank").cast("int").alias("source_rank"), F.lit("ok").alias("status"),
+        F.lit(None).cast("string").alias("error"), "rows_read", "rows_kept",
+    )
+
+
+def dropped_from_stats(stats: DataFrame) -> DataFrame:
+    return stats.where(~F.col("usable") & (F.col("source") != F.lit(SEED_SOURCE))).select(
+        "source", "raw_label", "rows"
+    )
+
+
 def ingest(
     spark: SparkSession,
     sources: Sequence[tuple[SourceSpec, str | DataFrame]],
@@ -161,66 +205,38 @@ def ingest(
     normalized: dict[str, DataFrame] = {}
     kept: dict[str, DataFrame] = {}
     skipped: dict[str, str] = {}
-    status_parts: list[DataFrame] = []
-    dropped_parts: list[DataFrame] = []
+    skipped_rows: list[tuple] = []
+    stats_parts: list[DataFrame] = []
     for spec, path in sources:
         try:
             norm = normalize(read_source(spark, spec, path), spec)
         except SourceUnavailable as exc:
             skipped[spec.name] = str(exc)
-            status_parts.append(_status_row(spark, spec.name, spec.rank, str(exc)))
+            skipped_rows.append((spec.name, spec.rank, "skipped", str(exc), None, None))
             continue
         normalized[spec.name] = norm
         kept[spec.name] = labelled(norm, spec)
-        with_label = norm.withColumn("label", label_expr(spec))
-        status_parts.append(
-            with_label.agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count("label").alias("rows_kept"),
-            ).select(
-                F.lit(spec.name).alias("source"),
-                F.lit(spec.rank).alias("source_rank"),
-                F.lit("ok").alias("status"),
-                F.lit(None).cast("string").alias("error"),
-                "rows_read",
-                "rows_kept",
-            )
-        )
-        dropped_parts.append(
-            with_label.where(F.col("label").isNull())
-            .groupBy("raw_label")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(spec.name).alias("source"), "raw_label", "rows")
-        )
+        stats_parts.append(label_stats(norm, spec))
 
     seeds = None
-    seed_name = SEED_SOURCE
     if seeds_df is None and seeds_path is not None:
         try:
             seeds_df = read_declared(spark, seeds_path, schemas.SEED_EXAMPLES)
         except SourceUnavailable as exc:
-            skipped[seed_name] = str(exc)
-            status_parts.append(_status_row(spark, seed_name, SEED_RANK, str(exc)))
+            skipped[SEED_SOURCE] = str(exc)
+            skipped_rows.append((SEED_SOURCE, SEED_RANK, "skipped", str(exc), None, None))
     if seeds_df is not None:
         seeds = seed_rows(seeds_df)
-        status_parts.append(
-            seeds.agg(F.count(F.lit(1)).alias("rows_read")).select(
-                F.lit(seed_name).alias("source"),
-                F.lit(SEED_RANK).alias("source_rank"),
-                F.lit("ok").alias("status"),
-                F.lit(None).cast("string").alias("error"),
-                "rows_read",
-                F.col("rows_read").alias("rows_kept"),
+        stats_parts.append(
+            seeds.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(SEED_SOURCE).alias("source"), F.lit(SEED_RANK).alias("source_rank"),
+                F.lit(True).alias("usable"), F.lit(None).cast("string").alias("raw_label"), "rows",
             )
         )
 
-    status = _union(status_parts) if status_parts else spark.createDataFrame([], _STATUS_SCHEMA)
-    dropped = _union(dropped_parts) if dropped_parts else spark.createDataFrame([], _DROPPED_SCHEMA)
-    return Ingested(normalized, kept, seeds, status, dropped, skipped)
-
-
-def _status_row(spark: SparkSession, name: str, rank: int, error: str) -> DataFrame:
-    return spark.createDataFrame([(name, rank, "skipped", error, None, None)], _STATUS_SCHEMA)
+    stats = _union(stats_parts) if stats_parts else spark.createDataFrame([], _STATS_SCHEMA)
+    skipped_status = spark.createDataFrame(skipped_rows, _STATUS_SCHEMA)
+    return Ingested(normalized, kept, seeds, stats, skipped, skipped_status)
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
