@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scamsieve.functions import text as TX
+from scamsieve.session import checkpoint_dir
 
 PAD, UNK, CLS, SEP, MASK = "[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"
 SPECIAL_TOKENS = (PAD, UNK, CLS, SEP, MASK)
@@ -42,7 +43,10 @@ def build_vocabulary(
     most ``5 + 2 * max_chars + max_words`` entries.
     """
     words = df.select(F.explode(TX.tokens(text_col, None)).alias("w"))
-    counts = words.groupBy("w").agg(F.count(F.lit(1)).alias("n"))
+    # The word counts feed two small top-k jobs; checkpointing them means the
+    # texts are tokenised and counted once.
+    checkpoint_dir(df.sparkSession)
+    counts = words.groupBy("w").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     top_words = (
         counts.where(F.col("n") >= min_count)
         .orderBy(F.col("n").desc(), F.col("w"))
