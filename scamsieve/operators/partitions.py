@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` with at least ``min_partitions`` (default: default parallelism) partitions."""
+    """``df`` with at least ``min_partitions`` (default: default parallelism) partitions.
+
+    Meant for frames read from files (and narrow steps on them), whose partition
+    count is known from the file splits without running anything.
+    """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

@@ -38,11 +38,7 @@ def load_fixed_model(spark: SparkSession, weights_path: str, bias: float = -2.0)
 
 
 def score_frame(df: DataFrame, model, text_col: str = "text", clean: bool = False) -> DataFrame:
-    """``df`` plus ``label, confidence, scam_probability, legit_probability``.
-
-    Scoring is CPU-bound, so an input with fewer partitions than cores is spread first.
-    """
-    df = spread(df)
+    """``df`` plus ``label, confidence, scam_probability, legit_probability``."""
     if clean:
         work = df.withColumn("_scored_text", TX.clean_text(text_col))
         scored = model.append_logits(work, "_scored_text", "_logits").drop("_scored_text")
@@ -60,8 +56,12 @@ def score(
     clean: bool = False,
     mode: str = "errorifexists",
 ) -> DataFrame:
-    """Score ``input_df`` with a loaded model, write the rows and return the table."""
-    score_frame(input_df, model, text_col, clean).write.mode(mode).parquet(output_path)
+    """Score ``input_df`` with a loaded model, write the rows and return the table.
+
+    Scoring is CPU-bound, so an input read from few file splits is spread over
+    the cores first.
+    """
+    score_frame(spread(input_df), model, text_col, clean).write.mode(mode).parquet(output_path)
     return spark.read.parquet(output_path)
 
 
