@@ -10,7 +10,8 @@ order key is a uniformly distributed hex digest, which allows a cheaper plan:
 2. Running totals over the small count table give, per group, the bucket where
    the k-th row lies and how many rows lie before it.
 3. While a boundary bucket is still large, repeat on it with the next digits
-   (at most two levels of three hex digits: 1/16.7M of the group remains).
+   (by default 2, then 3, then 3 hex digits: at most 1/4.3 billion of the group
+   remains in the boundary bucket).
 4. Keep the rows below the boundary, rank only the few inside it.
 
 Only per-group boundaries reach the driver (one row per group that exceeds k,
@@ -26,7 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_LEVEL_DIGITS = (3, 3)
+# Hex digits added per level: a coarse first level keeps the map-side partial
+# counts small (256 buckets per group), later levels refine only the boundary.
+DEFAULT_LEVEL_DIGITS = (2, 3, 3)
 DEFAULT_MAX_GROUPS = 100_000
 # A boundary bucket this small is ranked directly instead of refined further.
 DEFAULT_MAX_CANDIDATES = 200_000
