@@ -8,7 +8,7 @@ higher-order ``aggregate`` expression inside whole-stage code generation.
 
 A weight table larger than ``max_inline`` entries is not inlined; scoring then
 joins the distinct texts' tokens with the weight table instead (see
-:meth:`TokenWeightModel.append_logits`).
+:class:`JoinedTokenWeightModel`).
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from scamsieve.functions import text as TX
 
 DEFAULT_BIAS = -2.0
-DEFAULT_MAX_INLINE = 10_000
+# Inlined tables are matched per row (a hash set of the known tokens), so their
+# cost grows with the table; larger tables take the join path.
+DEFAULT_MAX_INLINE = 1_000
 
 
 @dataclass(frozen=True)
