@@ -1,0 +1,49 @@
+"""Subword ids: Spark-built vocabulary, special tokens, 256 positions, same ids as
+the tokenizers library run directly."""
+
+from __future__ import annotations
+
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
+
+from scamsieve.model.subword import CLS, MAX_POSITIONS, PAD, SEP, UNK, build_vocabulary, encode_subword
+
+# Made-up texts for the test.
+TEXTS = [
+    "Claim your prize now at claim-prize.example.net!",
+    "Are we still on for lunch tomorrow?",
+    "Ihr Konto wurde gesperrt. Zollgebühr fällig.",
+    "口座が凍結されました 👉 http://x.test",
+    "prize " * 400,
+    "",
+    None,
+]
+
+
+def reference_tokenizer(vocab):
+    tok = Tokenizer(models.WordPiece(vocab=vocab, unk_token=UNK, max_input_chars_per_word=100))
+    tok.normalizer = normalizers.Lowercase()
+    tok.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    tok.post_processor = processors.TemplateProcessing(
+        single=f"{CLS} $A {SEP}", special_tokens=[(CLS, vocab[CLS]), (SEP, vocab[SEP])]
+    )
+    tok.enable_truncation(max_length=MAX_POSITIONS)
+    return tok
+
+
+def test_encoding_matches_library(spark):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "id int, text string")
+    vocab = build_vocabulary(df, "text", min_count=1)
+    assert vocab[PAD] == 0 and len(vocab) == len(set(vocab.values()))
+    rows = {r["id"]: r["encoded"] for r in encode_subword(df, vocab).collect()}
+    ref = reference_tokenizer(vocab)
+    for i, text in enumerate(TEXTS):
+        if text is None:
+            assert rows[i] is None
+            continue
+        want = ref.encode(text)
+        assert rows[i]["input_ids"] == want.ids
+        assert rows[i]["attention_mask"] == [1] * len(want.ids)
+        assert rows[i]["input_ids"][0] == vocab[CLS] and rows[i]["input_ids"][-1] == vocab[SEP]
+        assert len(rows[i]["input_ids"]) <= MAX_POSITIONS
+    assert len(rows[4]["input_ids"]) == MAX_POSITIONS
+    assert vocab[UNK] not in rows[0]["input_ids"]
