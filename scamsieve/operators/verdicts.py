@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scamsieve import paths
 from scamsieve.functions import scores as S
 from scamsieve.functions import text as TX
 
@@ -102,27 +103,15 @@ def _score_verdicts(merged: DataFrame, model) -> DataFrame:
     ).select(*VERDICT_TABLE_COLUMNS)
 
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
-
-
 def current_version(spark: SparkSession, table_path: str) -> int | None:
     """Highest committed version of a verdict table, or None when it has none."""
-    fs, root = _jvm_fs(spark, table_path)
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            n = int(name.split("=", 1)[1])
-            best = n if best is None else max(best, n)
-    return best
+    root = table_path.rstrip("/")
+    versions = [
+        int(name.split("=", 1)[1])
+        for name in paths.children(spark, root)
+        if name.startswith("version=") and paths.exists(spark, f"{root}/{name}/_SUCCESS")
+    ]
+    return max(versions) if versions else None
 
 
 def read_verdicts(spark: SparkSession, table_path: str) -> DataFrame:
