@@ -163,3 +163,31 @@ def count_verdicts_to_table(
     )
     query.awaitTermination()
     return latest_snapshot(spark, output_path)
+
+
+def merge_stream_into_verdicts(
+    spark: SparkSession,
+    stream: DataFrame,
+    model,
+    table_path: str,
+    checkpoint_path: str,
+) -> DataFrame:
+    """Upsert every micro-batch of deliveries into the keyed verdict table.
+
+    Each batch is merged with :func:`scamsieve.operators.verdicts.merge_verdicts`,
+    which is idempotent: a batch replayed after a failure writes a version with the
+    same rows. Returns the table's latest version once the available input is done.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            V.merge_verdicts(batch.sparkSession, table_path, batch, model)
+
+    query = (
+        stream.writeStream.option("checkpointLocation", checkpoint_path)
+        .foreachBatch(merge)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return V.read_verdicts(spark, table_path)

@@ -68,3 +68,26 @@ def test_running_counts_survive_restart(spark, scratch):
     stream = ST.read_message_stream(spark, str(inbox), file_glob="part*.parquet")
     got = ST.count_verdicts_to_table(spark, stream, model, out, ckpt)
     assert sorted(tuple(r) for r in got.collect()) == [("sms", "legit", 1), ("sms", "scam", 2)]
+
+
+def test_streamed_merge_equals_one_batch_merge(spark, scratch):
+    import datetime as dt
+
+    from scamsieve.operators import verdicts as V
+
+    t = dt.datetime(2026, 3, 3)
+    # Made-up deliveries for the test: a redelivery with a later arrival in a later file.
+    part1 = [(1, "sms", "+1", "claim now!", t, t), (2, "sms", "SC-1", "your code is 1234", t, t)]
+    part2 = [(1, "sms", "+1", "claim now! again", t, t + dt.timedelta(hours=3)), (3, "url", None, None, None, t)]
+    inbox = Path(scratch) / "inbox"
+    inbox.mkdir()
+    model = TokenWeightModel(WEIGHTS)
+    _land(spark, inbox, "part1", part1)
+    _land(spark, inbox, "part2", part2)
+    stream = ST.read_message_stream(spark, str(inbox), file_glob="part*.parquet", max_files_per_trigger=1)
+    streamed = ST.merge_stream_into_verdicts(spark, stream, model, f"{scratch}/verdicts", f"{scratch}/ckpt")
+    assert V.current_version(spark, f"{scratch}/verdicts") == 1  # one version per file
+    whole = V.merge_verdicts(
+        spark, f"{scratch}/once", spark.createDataFrame(part1 + part2, schemas.INBOUND_MESSAGES), model
+    )
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, whole.collect()))
