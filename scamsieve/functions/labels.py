@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 LEGIT = 0
 SCAM = 1
-CLASS_NAMES = {LEGIT: "legit", SCAM: "scam"}
 
 # Label words of the labelled sources, matched exactly (case and spaces count).
 SMS_LABELS = {"spam": SCAM, "1": SCAM, "ham": LEGIT, "0": LEGIT}

@@ -47,10 +47,6 @@ def legit_probability(logits: Column | str) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(scam_logit(logits) - legit_logit(logits)))
 
 
-def sigmoid(z: Column | str) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-_col(z)))
-
-
 def verdict_columns(
     logits: Column | str,
     threshold: float = THRESHOLD,
@@ -107,11 +103,3 @@ def cross_entropy(logits: Column | str, label: Column | str) -> Column:
     lab = _col(label)
     m = F.when(lab == F.lit(1), a - b).otherwise(b - a)
     return F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m)))
-
-
-def binary_loss_from_z(z: Column | str, label: Column | str) -> Column:
-    """Loss of logits ``[0, z]``: ``ln(1 + e^z) - label * z``, computed stably."""
-    zc = _col(z)
-    lab = _col(label).cast("double")
-    softplus = F.greatest(zc, F.lit(0.0)) + F.log1p(F.exp(-F.abs(zc)))
-    return softplus - lab * zc

@@ -23,7 +23,6 @@ from scamsieve.sources.tables import SourceUnavailable, read_declared
 
 SEED_SOURCE = "seed"
 
-NORMALIZED_COLUMNS = ["source", "source_rank", "row_id", "text", "raw_label", "category"]
 LABELLED_COLUMNS = ["source", "source_rank", "row_id", "text", "label", "category"]
 
 
