@@ -236,9 +236,16 @@ def label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 # --- split ---------------------------------------------------------------------
 
 def split_stratified(spark: SparkSession, folder: str) -> DataFrame:
-    """Every corpus row assigned to train, validation or test, 80/10/10 by class."""
+    """Every corpus row assigned to train, validation or test, 80/10/10 by class.
+
+    The assignment is stored (partitioned by split) for later evaluation, and the
+    stored table is returned.
+    """
+    from scamsieve.plans.evaluate import store_split
+
     corpus = _build(spark, folder).corpus
-    return SP.assign_splits(corpus).select("text", "label", "category", "split")
+    path = run_dir(spark, "split", folder_key(folder)) + "/split"
+    return store_split(corpus, path).select("text", "label", "category", "split")
 
 
 def split_test_rows(spark: SparkSession, folder: str) -> DataFrame:
