@@ -8,8 +8,6 @@ the written result.
 
 from __future__ import annotations
 
-import fnmatch
-
 from pyspark.sql import DataFrame, SparkSession
 
 from scamsieve import paths
@@ -33,8 +31,8 @@ def _spread_to(spark: SparkSession, folder: str) -> int | None:
     large files would leave most cores idle while scoring. Many files need no help.
     """
     cores = spark.sparkContext.defaultParallelism
-    files = [n for n in paths.children(spark, folder) if fnmatch.fnmatch(n, INBOUND_FILES)]
-    return cores if len(files) < cores else None
+    files = paths.count_matching(spark, folder, INBOUND_FILES, cores)
+    return cores if files < cores else None
 
 
 def _dirs(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
