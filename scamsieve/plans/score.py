@@ -75,18 +75,31 @@ def load_any_model(spark: SparkSession, path: str):
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description="Score a table of texts.")
-    parser.add_argument("--input", required=True)
+    parser = argparse.ArgumentParser(description="Score a table of texts, or texts given here.")
+    parser.add_argument("--input", help="table to score (omit with --text)")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--text-col", default="text")
     parser.add_argument("--model", required=True, help="saved pipeline folder or token-weight table")
-    parser.add_argument("--out", required=True)
-    parser.add_argument("--clean", action="store_true")
+    parser.add_argument("--out", help="output folder for the scored table")
+    parser.add_argument("--clean", action="store_true", help="apply the corpus text cleaning first")
+    parser.add_argument("--text", nargs="+", help="score these texts and print review lines")
     args = parser.parse_args(argv)
+    from scamsieve.operators.verdicts import review_lines
     from scamsieve.session import build_session
 
     spark = build_session()
     model = load_any_model(spark, args.model)
+    if args.text:
+        texts = spark.createDataFrame([(t,) for t in args.text], "text string")
+        scored = score_frame(texts, model, "text", args.clean)
+        for row in review_lines(scored).collect():
+            print(f"Input     : {row['excerpt']}")
+            print(f"Verdict   : {row['verdict']}")
+            print(f"Confidence: {row['confidence_text']}")
+            print(f"  {row['scores']}")
+        return
+    if not (args.input and args.out):
+        parser.error("--input and --out are required unless --text is given")
     df = spark.read.format(args.format).load(args.input)
     score(spark, df, model, args.out, args.text_col, args.clean).show(truncate=60)
 

@@ -191,3 +191,36 @@ def merge_stream_into_verdicts(
     )
     query.awaitTermination()
     return V.read_verdicts(spark, table_path)
+
+
+def main(argv=None) -> None:
+    """Score message files as they land in a folder, until stopped (or once with --once)."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder where message files land")
+    parser.add_argument("--glob", default=None, help="file-name pattern, e.g. '*.parquet'")
+    parser.add_argument("--model", required=True, help="saved pipeline folder or token-weight table")
+    parser.add_argument("--out", required=True, help="append-only output table")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
+    parser.add_argument("--once", action="store_true", help="process what is available, then stop")
+    parser.add_argument("--every", default="10 seconds", help="trigger interval when running continuously")
+    args = parser.parse_args(argv)
+    from scamsieve.plans.score import load_any_model
+    from scamsieve.session import build_session
+
+    spark = build_session()
+    model = load_any_model(spark, args.model)
+    frame = scored_stream(read_message_stream(spark, args.input, file_glob=args.glob), model)
+    writer = (
+        frame.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", args.out)
+        .option("checkpointLocation", args.checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if args.once else writer.trigger(processingTime=args.every)
+    writer.start().awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
