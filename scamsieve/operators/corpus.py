@@ -112,7 +112,8 @@ class CorpusBuild:
     capped: DataFrame  # after the per-class cap (sources only)
     union: DataFrame  # capped rows plus seed rows
     cleaned: DataFrame  # cleaned and length-filtered union rows
-    corpus: DataFrame  # text, label, category, source, row_id, position
+    deduped: DataFrame  # one row per text: text, label, category, source, source_rank, row_id
+    corpus: DataFrame  # deduped rows with their shuffled position
 
 
 def build_corpus(
@@ -123,9 +124,11 @@ def build_corpus(
 ) -> CorpusBuild:
     """Run the corpus stages over ingested sources.
 
-    With ``materialize`` the finished corpus is checkpointed to the session's
-    checkpoint folder: later steps (counts, split, training) reuse it instead of
-    recomputing the whole lineage, and a lost executor does not restart the build.
+    With ``materialize`` the deduplicated rows are checkpointed to the session's
+    checkpoint folder: the shuffle positions (which read them twice: bucket counts
+    and ranks), the split and training reuse them instead of rescanning the
+    sources, and a lost executor does not restart the build. Without it, use
+    ``deduped`` for single-pass reports that need no positions.
     """
     spark = _session(ingested)
     parts: Sequence[DataFrame] = list(ingested.labelled.values())
@@ -141,13 +144,14 @@ def build_corpus(
     capped = cap_per_class(labelled_rows, cap, seed)
     union = union_sources(capped, ingested.seeds)
     cleaned = clean_rows(union)
-    corpus = shuffle_positions(dedup_keep_first(cleaned), seed).select(*CORPUS_COLUMNS)
+    deduped = dedup_keep_first(cleaned)
     if materialize:
         from scamsieve.session import checkpoint_dir
 
         checkpoint_dir(spark)
-        corpus = corpus.checkpoint(eager=True)
-    return CorpusBuild(ingested, labelled_rows, capped, union, cleaned, corpus)
+        deduped = deduped.checkpoint(eager=True)
+    corpus = shuffle_positions(deduped, seed).select(*CORPUS_COLUMNS)
+    return CorpusBuild(ingested, labelled_rows, capped, union, cleaned, deduped, corpus)
 
 
 def _session(ingested: Ingested):

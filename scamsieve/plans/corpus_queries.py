@@ -180,12 +180,12 @@ def union_sources(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     """One row per exact cleaned text: earliest source, scam before legit, lowest row id."""
     build = _build(spark, folder, materialize=False)
-    return build.corpus.select("text", "label", "category", "source", "row_id")
+    return build.deduped.select("text", "label", "category", "source", "row_id")
 
 
 def shuffle_seeded(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus texts with their repeatable shuffled position, 0 to n-1."""
-    return _build(spark, folder, materialize=False).corpus.select("text", "position")
+    return _build(spark, folder).corpus.select("text", "position")
 
 
 def prepare_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,7 +202,7 @@ def prepare_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as CSV with a header and read it back with a declared schema."""
-    corpus = _build(spark, folder, materialize=False).corpus
+    corpus = _build(spark, folder, materialize=False).deduped
     path = run_dir(spark, "csv", folder_key(folder)) + "/corpus_csv"
     write_corpus_csv(corpus, path)
     return read_corpus_csv(spark, path)
@@ -210,12 +210,12 @@ def corpus_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total, scam and legit rows of the finished corpus."""
-    return P.corpus_totals(_build(spark, folder, materialize=False).corpus)
+    return P.corpus_totals(_build(spark, folder, materialize=False).deduped)
 
 
 def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Scam and legit examples per channel after cleaning and deduplication."""
-    return P.corpus_profile(_build(spark, folder, materialize=False).corpus)
+    return P.corpus_profile(_build(spark, folder, materialize=False).deduped)
 
 
 def source_class_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,14 +243,14 @@ def split_stratified(spark: SparkSession, folder: str) -> DataFrame:
     """
     from scamsieve.plans.evaluate import store_split
 
-    corpus = _build(spark, folder).corpus
+    corpus = _build(spark, folder).deduped
     path = run_dir(spark, "split", folder_key(folder)) + "/split"
     return store_split(corpus, path).select("text", "label", "category", "split")
 
 
 def split_test_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out test rows, recomputed in a later job from the corpus's CSV copy."""
-    corpus = _build(spark, folder).corpus
+    corpus = _build(spark, folder).deduped
     path = run_dir(spark, "csv", folder_key(folder)) + "/corpus_csv"
     write_corpus_csv(corpus, path)
     stored = read_corpus_csv(spark, path).dropna(subset=["text", "label"])
@@ -259,12 +259,12 @@ def split_test_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per split and class (six rows, zeros included)."""
-    return SP.split_class_counts(SP.assign_splits(_build(spark, folder).corpus))
+    return SP.split_class_counts(SP.assign_splits(_build(spark, folder).deduped))
 
 
 def seed_split_placement(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each seed example survived deduplication and which split its text is in."""
-    corpus = _build(spark, folder).corpus
+    corpus = _build(spark, folder).deduped
     splits = SP.assign_splits(corpus).select("text", "source", "split")
     seeds = read_table(spark, folder, P.SEED_TABLE).select(
         "seed_pos", TX.clean_text("text").alias("text")
@@ -284,7 +284,7 @@ def _fixed_model(spark: SparkSession, folder: str) -> TokenWeightModel:
 
 
 def _scored_splits(spark: SparkSession, folder: str) -> DataFrame:
-    corpus = _build(spark, folder).corpus
+    corpus = _build(spark, folder).deduped
     model = _fixed_model(spark, folder)
     scored = model.append_logits(SP.assign_splits(corpus), "text", "logits")
     return scored.withColumns(
@@ -323,7 +323,7 @@ def evaluate_heldout_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     from scamsieve.plans.evaluate import evaluate
 
-    corpus = _build(spark, folder).corpus
+    corpus = _build(spark, folder).deduped
     out = run_dir(spark, "evaluate", folder_key(folder))
     result = evaluate(spark, corpus, _fixed_model(spark, folder), out)
     return result.report

@@ -98,7 +98,7 @@ def stage_row_counts(build: CorpusBuild) -> DataFrame:
         ("labelled", 1, labelled),
         ("capped", 2, build.union),
         ("cleaned", 3, build.cleaned),
-        ("deduplicated", 4, build.corpus),
+        ("deduplicated", 4, build.deduped),
     ]
     return LB.union_all(
         [
