@@ -161,8 +161,8 @@ def pad_and_mask(spark: SparkSession, folder: str, pad_token: str = "[PAD]") ->
 # --- corpus stages -------------------------------------------------------------
 
 def _build(spark: SparkSession, folder: str, materialize: bool = True) -> C.CorpusBuild:
-    """The corpus build; ``materialize`` checkpoints the corpus for queries that
-    read it more than once (split assignment, scoring with the split)."""
+    """The corpus build; ``materialize`` checkpoints the deduplicated rows for
+    queries that read them more than once (positions, split assignment)."""
     return P.build_from_folder(spark, folder, materialize=materialize)
 
 
@@ -250,7 +250,7 @@ def split_stratified(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_test_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out test rows, recomputed in a later job from the corpus's CSV copy."""
-    corpus = _build(spark, folder).deduped
+    corpus = _build(spark, folder, materialize=False).deduped
     path = run_dir(spark, "csv", folder_key(folder)) + "/corpus_csv"
     write_corpus_csv(corpus, path)
     stored = read_corpus_csv(spark, path).dropna(subset=["text", "label"])
