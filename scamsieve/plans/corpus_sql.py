@@ -289,7 +289,7 @@ _SCORED_SPLIT = CORPUS_CTES_SQL + f""",
 scored AS (
   SELECT r.*, {z_sql('r.text')} AS z FROM split_rows r
 ),
-judged AS (
+predicted_rows AS (
   SELECT *, CASE WHEN z > 0 THEN 1 ELSE 0 END AS predicted FROM scored
 )
 """
@@ -297,20 +297,20 @@ judged AS (
 SCORE_CORPUS_CONFUSION_SQL = _SCORED_SPLIT + """
 SELECT a.actual, p.predicted, count(j.text) AS rows
 FROM (VALUES (0), (1)) a(actual) CROSS JOIN (VALUES (0), (1)) p(predicted)
-LEFT JOIN judged j ON j.label = a.actual AND j.predicted = p.predicted
+LEFT JOIN predicted_rows j ON j.label = a.actual AND j.predicted = p.predicted
 GROUP BY a.actual, p.predicted"""
 
 EVALUATE_HELDOUT_MATRIX_SQL = _SCORED_SPLIT + """
 SELECT a.actual, p.predicted, count(j.text) AS rows
 FROM (VALUES (0), (1)) a(actual) CROSS JOIN (VALUES (0), (1)) p(predicted)
-LEFT JOIN (SELECT * FROM judged WHERE split = 'test') j
+LEFT JOIN (SELECT * FROM predicted_rows WHERE split = 'test') j
   ON j.label = a.actual AND j.predicted = p.predicted
 GROUP BY a.actual, p.predicted"""
 
 TIES_AT_THRESHOLD_SQL = _SCORED_SPLIT + """
 SELECT category, count(*) FILTER (WHERE z = 0) AS ties,
        count(*) FILTER (WHERE z = 0 AND label = 1) AS tied_scam
-FROM judged GROUP BY category"""
+FROM predicted_rows GROUP BY category"""
 
 _COUNTS = """
   count(*) AS rows,
@@ -330,23 +330,23 @@ SELECT category, rows,
   {_ratio('tp', 'tp + fp')} AS precision,
   {_ratio('tp', 'tp + fn')} AS recall,
   {_ratio('2 * tp', '2 * tp + fp + fn')} AS f1
-FROM (SELECT category, {_COUNTS} FROM judged WHERE split = 'test' GROUP BY category)"""
+FROM (SELECT category, {_COUNTS} FROM predicted_rows WHERE split = 'test' GROUP BY category)"""
 
 VALIDATION_BINARY_METRICS_SQL = _SCORED_SPLIT + f"""
 SELECT rows, {_ratio('tp + tn', 'rows')} AS accuracy, {_ratio('2 * tp', '2 * tp + fp + fn')} AS f1
-FROM (SELECT {_COUNTS} FROM judged WHERE split = 'validation')"""
+FROM (SELECT {_COUNTS} FROM predicted_rows WHERE split = 'validation')"""
 
 EVALUATE_HELDOUT_LOSS_SQL = _SCORED_SPLIT + """
 SELECT count(*) AS test_rows,
        avg(greatest(z, 0) + ln(1 + exp(-abs(z))) - label * z) AS loss
-FROM judged WHERE split = 'test'"""
+FROM predicted_rows WHERE split = 'test'"""
 
 HELDOUT_ERRORS_SQL = _SCORED_SPLIT + """
 SELECT text, category, label, predicted, round(1.0 / (1.0 + exp(-z)), 4) AS scam_probability
-FROM judged WHERE split = 'test' AND predicted <> label"""
+FROM predicted_rows WHERE split = 'test' AND predicted <> label"""
 
 EVALUATE_HELDOUT_REPORT_SQL = _SCORED_SPLIT + f""",
-c AS (SELECT {_COUNTS} FROM judged WHERE split = 'test'),
+c AS (SELECT {_COUNTS} FROM predicted_rows WHERE split = 'test'),
 m AS (
   SELECT *, tn + fp AS ls, fn + tp AS ss,
     {_ratio('tn', 'tn + fn')} AS lp, {_ratio('tn', 'tn + fp')} AS lr, {_ratio('2 * tn', '2 * tn + fn + fp')} AS lf,

@@ -22,13 +22,13 @@ def _logits(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ROUND_LOGITS)
 
 
-def _judged(spark: SparkSession, folder: str) -> DataFrame:
+def _with_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return _logits(spark, folder).withColumn("predicted", S.predicted_class("logits"))
 
 
 def predict_class(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted class per example and round: scam only if its logit is larger."""
-    return _judged(spark, folder).select("example_id", "round", "label", "predicted")
+    return _with_predictions(spark, folder).select("example_id", "round", "label", "predicted")
 
 
 def class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +56,7 @@ def predict_verdict(spark: SparkSession, folder: str) -> DataFrame:
 
 def _round_counts(spark: SparkSession, folder: str) -> DataFrame:
     loss = F.avg(S.cross_entropy("logits", "label")).alias("loss")
-    return M.confusion_counts(_judged(spark, folder), ["round"], extra=[loss])
+    return M.confusion_counts(_with_predictions(spark, folder), ["round"], extra=[loss])
 
 
 def binary_metrics_by_round(spark: SparkSession, folder: str) -> DataFrame:

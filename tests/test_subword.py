@@ -19,7 +19,7 @@ TEXTS = [
 ]
 
 
-def reference_tokenizer(vocab):
+def library_tokenizer(vocab):
     tok = Tokenizer(models.WordPiece(vocab=vocab, unk_token=UNK, max_input_chars_per_word=100))
     tok.normalizer = normalizers.Lowercase()
     tok.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
@@ -35,7 +35,7 @@ def test_encoding_matches_library(spark):
     vocab = build_vocabulary(df, "text", min_count=1)
     assert vocab[PAD] == 0 and len(vocab) == len(set(vocab.values()))
     rows = {r["id"]: r["encoded"] for r in encode_subword(df, vocab).collect()}
-    ref = reference_tokenizer(vocab)
+    ref = library_tokenizer(vocab)
     for i, text in enumerate(TEXTS):
         if text is None:
             assert rows[i] is None
