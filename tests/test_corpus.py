@@ -118,3 +118,19 @@ def test_missing_column_is_reported(spark):
     ingested = LB.ingest(spark, [(LB.SMS, df)])
     row = ingested.status.first()
     assert row["status"] == "skipped" and "label" in row["error"]
+
+
+def test_corpus_does_not_depend_on_partitioning(spark, sf001):
+    from scamsieve.plans import prepare as P
+    from scamsieve.sources.tables import read_table
+
+    def build(parts):
+        sources = [
+            (spec, read_table(spark, sf001, P.SOURCE_TABLES[spec.name]).repartition(parts))
+            for spec in LB.DEFAULT_SOURCES
+        ]
+        seeds = read_table(spark, sf001, P.SEED_TABLE).repartition(parts)
+        corpus = C.build_corpus(LB.ingest(spark, sources, seeds_df=seeds)).corpus
+        return sorted(map(tuple, corpus.collect()))
+
+    assert build(1) == build(11)
