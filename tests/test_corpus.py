@@ -134,3 +134,28 @@ def test_corpus_does_not_depend_on_partitioning(spark, sf001):
         return sorted(map(tuple, corpus.collect()))
 
     assert build(1) == build(11)
+
+
+def test_csv_source_with_its_own_spec(spark, scratch):
+    from dataclasses import replace
+
+    from pyspark.sql import types as T
+
+    # Made-up labelled texts for the test, in a CSV file with integer labels.
+    rows = [(1, "win a free prize now!!", 1), (2, "see you at lunch today", 0), (3, "ok", 0)]
+    spark.createDataFrame(rows, "id long, body string, is_scam int").coalesce(1).write.option(
+        "header", "true"
+    ).csv(f"{scratch}/csv_source")
+    schema = T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("is_scam", T.StringType()),
+    ])
+    spec = replace(
+        LB.SMS, name="forum", rank=0, schema=schema, text_col="body", label_col="is_scam",
+        id_col="id", label_map={"1": 1, "0": 0}, fmt="csv", options={"header": "true"},
+    )
+    ingested = LB.ingest(spark, [(spec, f"{scratch}/csv_source")])
+    corpus = C.build_corpus(ingested, materialize=False).deduped
+    got = sorted((r["text"], r["label"], r["category"]) for r in corpus.collect())
+    assert got == [("see you at lunch today", 0, "forum"), ("win a free prize now!!", 1, "forum")]
