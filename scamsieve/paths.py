@@ -50,6 +50,17 @@ def count_matching(spark: SparkSession, path: str, pattern: str, limit: int) ->
     return found
 
 
+def file_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """(size, modification time) of a single file, or None for folders and missing paths."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    status = fs.getFileStatus(p)
+    if not status.isFile():
+        return None
+    return int(status.getLen()), int(status.getModificationTime())
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Sizes and modification times of ``paths``, to key work derived from them."""
     parts = []

@@ -37,7 +37,8 @@ def read_declared(
         if fmt in ("csv", "json", "text"):
             df = reader.schema(schema).load(path)
         else:
-            df = reader.load(path)
+            file_schema = _file_schema(spark, reader, path)
+            df = reader.schema(file_schema).load(path)
         present = {f.name.lower(): f.name for f in df.schema.fields}
     except PySparkException as exc:
         raise SourceUnavailable(f"cannot read {path}: {_first_line(exc)}") from exc
@@ -49,6 +50,24 @@ def read_declared(
     )
 
 
+# Schemas of single self-describing files already inferred in this process, keyed by
+# path, size and modification time, so reading the same file again skips Spark's
+# schema-inference job. Folders are inferred each time (one footer read per load).
+_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
+
+
+def _file_schema(spark: SparkSession, reader, path: str) -> T.StructType:
+    from scamsieve import paths
+
+    version = paths.file_version(spark, path)
+    if version is None:
+        return reader.load(path).schema
+    key = (path, *version)
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = reader.load(path).schema
+    return _SCHEMAS[key]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the known tables from a folder of parquet tables."""
     return read_declared(spark, table_path(folder, name), schemas.BY_TABLE[name])
