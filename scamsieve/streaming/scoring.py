@@ -147,20 +147,30 @@ def count_verdicts_to_table(
     checkpoint_path: str,
     group_cols: tuple[str, ...] = ("channel", "label"),
     min_partitions: int | None = None,
+    state_partitions: int = 8,
 ) -> DataFrame:
     """Running counts of scored deliveries per group, kept in checkpointed state.
 
     Each micro-batch writes the complete, current counts as a snapshot; the
-    result is the newest snapshot.
+    result is the newest snapshot. The groups are few (channels x labels) and
+    counted map-side first, so the state needs only ``state_partitions``
+    partitions at any input size; a restart keeps the number recorded in the
+    checkpoint.
     """
-    counts = scored_stream(stream, model, min_partitions=min_partitions).groupBy(*group_cols).agg(F.count(F.lit(1)).alias("rows"))
-    query = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_write_snapshot(output_path))
-        .trigger(availableNow=True)
-        .start()
-    )
+    scored = scored_stream(stream, model, min_partitions=min_partitions)
+    counts = scored.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("rows"))
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = (
+            counts.writeStream.outputMode("complete")
+            .option("checkpointLocation", checkpoint_path)
+            .foreachBatch(_write_snapshot(output_path))
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     return latest_snapshot(spark, output_path)
 
