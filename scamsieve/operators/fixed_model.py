@@ -50,6 +50,10 @@ class TokenWeightModel:
         rows = table.select("token", "weight").where(F.col("token").isNotNull()).limit(max_inline + 1).collect()
         if len(rows) > max_inline:
             return JoinedTokenWeightModel(table.select("token", "weight"), bias, max_tokens)
+        tokens = [r["token"] for r in rows]
+        repeated = sorted({t for t in tokens if tokens.count(t) > 1})
+        if repeated:
+            raise ValueError(f"token-weight table repeats token(s): {repeated[:10]}")
         return cls(tuple((r["token"], float(r["weight"])) for r in rows), bias, max_tokens)
 
     def _known_tokens(self) -> Column:

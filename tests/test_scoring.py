@@ -116,3 +116,11 @@ def test_quantiles_pick_observed_values(spark):
     assert abs(got[("sms", 0.5)] - 0.5) <= 0.011 and abs(got[("sms", 0.99)] - 0.99) <= 0.011
     assert got[("url", 0.9)] == 0.25
     assert set(r[0] for r in df.select(F.col("channel")).distinct().collect()) == {"sms", "url"}
+
+
+def test_repeated_tokens_in_weight_table_are_rejected(spark):
+    import pytest
+
+    table = spark.createDataFrame([("claim", 3.0), ("claim", 1.0)], "token string, weight double")
+    with pytest.raises(ValueError, match="claim"):
+        TokenWeightModel.from_table(table)
