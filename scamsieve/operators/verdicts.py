@@ -103,14 +103,19 @@ def _score_verdicts(merged: DataFrame, model) -> DataFrame:
     ).select(*VERDICT_TABLE_COLUMNS)
 
 
-def current_version(spark: SparkSession, table_path: str) -> int | None:
-    """Highest committed version of a verdict table, or None when it has none."""
+def _versions(spark: SparkSession, table_path: str, committed: bool) -> list[int]:
     root = table_path.rstrip("/")
-    versions = [
+    return [
         int(name.split("=", 1)[1])
         for name in paths.children(spark, root)
-        if name.startswith("version=") and paths.exists(spark, f"{root}/{name}/_SUCCESS")
+        if name.startswith("version=")
+        and (not committed or paths.exists(spark, f"{root}/{name}/_SUCCESS"))
     ]
+
+
+def current_version(spark: SparkSession, table_path: str) -> int | None:
+    """Highest committed version of a verdict table, or None when it has none."""
+    versions = _versions(spark, table_path, committed=True)
     return max(versions) if versions else None
 
 
@@ -138,7 +143,8 @@ def merge_verdicts(spark: SparkSession, table_path: str, batch: DataFrame, model
             "msg_id", *MESSAGE_FIELDS, "first_arrived_at", "last_arrived_at"
         )
         incoming = latest_per_message(existing.unionByName(incoming))
-    nxt = 0 if v is None else v + 1
+    # A failed earlier merge may have left an uncommitted folder; never reuse its number.
+    nxt = max(_versions(spark, table_path, committed=False), default=-1) + 1
     target = f"{table_path.rstrip('/')}/version={nxt:08d}"
     _score_verdicts(incoming, model).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

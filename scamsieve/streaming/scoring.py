@@ -13,6 +13,8 @@ row per channel and label) lives in the checkpointed state store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,21 +124,22 @@ def review_to_table(
 
 def _write_snapshot(output_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Replaying a batch id rewrites the same folder with the same rows.
-        batch.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id:012d}")
+        # A replayed batch writes a fresh attempt folder with the same rows; nothing
+        # already written is overwritten.
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.parquet(f"{output_path}/batch={batch_id:012d}/attempt={attempt}")
 
     return write
 
 
 def latest_snapshot(spark: SparkSession, output_path: str) -> DataFrame:
     """The newest complete snapshot written by :func:`count_verdicts_to_table`."""
-    done = [
-        c for c in paths.children(spark, output_path)
-        if c.startswith("batch=") and paths.exists(spark, f"{output_path}/{c}/_SUCCESS")
-    ]
-    if not done:
-        raise FileNotFoundError(f"no snapshot written yet under {output_path}")
-    return spark.read.parquet(f"{output_path}/{max(done)}")
+    for batch in sorted((c for c in paths.children(spark, output_path) if c.startswith("batch=")), reverse=True):
+        folder = f"{output_path}/{batch}"
+        for attempt in paths.children(spark, folder):
+            if paths.exists(spark, f"{folder}/{attempt}/_SUCCESS"):
+                return spark.read.parquet(f"{folder}/{attempt}")
+    raise FileNotFoundError(f"no snapshot written yet under {output_path}")
 
 
 def count_verdicts_to_table(

@@ -124,3 +124,16 @@ def test_repeated_tokens_in_weight_table_are_rejected(spark):
     table = spark.createDataFrame([("claim", 3.0), ("claim", 1.0)], "token string, weight double")
     with pytest.raises(ValueError, match="claim"):
         TokenWeightModel.from_table(table)
+
+
+def test_merge_skips_an_uncommitted_version(spark, scratch):
+    import datetime as dt
+    from pathlib import Path
+
+    t0 = dt.datetime(2026, 3, 1)
+    model = TokenWeightModel(tuple(WEIGHTS.items()))
+    V.merge_verdicts(spark, f"{scratch}/t", _deliveries(spark, [(1, "sms", None, "claim!", t0, t0)]), model)
+    Path(f"{scratch}/t/version=00000001").mkdir()  # a merge that died before committing
+    out = V.merge_verdicts(spark, f"{scratch}/t", _deliveries(spark, [(2, "sms", None, "hi there", t0, t0)]), model)
+    assert V.current_version(spark, f"{scratch}/t") == 2
+    assert sorted(r["msg_id"] for r in out.collect()) == [1, 2]
