@@ -6,6 +6,8 @@ import hashlib
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scamsieve.operators import corpus as C
@@ -159,3 +161,22 @@ def test_csv_source_with_its_own_spec(spark, scratch):
     corpus = C.build_corpus(ingested, materialize=False).deduped
     got = sorted((r["text"], r["label"], r["category"]) for r in corpus.collect())
     assert got == [("see you at lunch today", 0, "forum"), ("win a free prize now!!", 1, "forum")]
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 40)), min_size=1, max_size=120),
+    st.integers(1, 60),
+    st.integers(1, 50),
+)
+def test_smallest_per_group_property(spark, rows, k, max_candidates):
+    # Repeated keys (many rows with one digest) exercise the tie-break on the id.
+    data = [(g, i, md5(str(v))) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g string, id long, key string")
+    kept = smallest_per_group(df, ["g"], "key", ["id"], k, max_candidates=max_candidates)
+    got = sorted(r["id"] for r in kept.collect())
+    want = []
+    for g in {d[0] for d in data}:
+        members = sorted((d for d in data if d[0] == g), key=lambda d: (d[2], d[1]))
+        want += [d[1] for d in members[:k]]
+    assert got == sorted(want)
