@@ -180,3 +180,19 @@ def test_smallest_per_group_property(spark, rows, k, max_candidates):
         members = sorted((d for d in data if d[0] == g), key=lambda d: (d[2], d[1]))
         want += [d[1] for d in members[:k]]
     assert got == sorted(want)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.sampled_from([0, 1]), st.integers(0, 30)), min_size=1, max_size=150),
+    st.integers(1, 3),
+)
+def test_exact_rank_property(spark, rows, digits):
+    data = [(label, i, md5(str(v))) for i, (label, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "label int, id long, key string")
+    got = {r["id"]: r["rank"] for r in exact_rank(df, "key", ["id"], ["label"], "rank", digits).collect()}
+    want = {}
+    for label in {d[0] for d in data}:
+        members = sorted((d for d in data if d[0] == label), key=lambda d: (d[2], d[1]))
+        want.update({d[1]: pos for pos, d in enumerate(members)})
+    assert got == want
