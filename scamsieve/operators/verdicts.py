@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scamsieve import paths
 from scamsieve.functions import scores as S
 from scamsieve.functions import text as TX
+from scamsieve.sources.tables import write_table
 
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -146,5 +147,4 @@ def merge_verdicts(spark: SparkSession, table_path: str, batch: DataFrame, model
     # A failed earlier merge may have left an uncommitted folder; never reuse its number.
     nxt = max(_versions(spark, table_path, committed=False), default=-1) + 1
     target = f"{table_path.rstrip('/')}/version={nxt:08d}"
-    _score_verdicts(incoming, model).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return write_table(_score_verdicts(incoming, model), target)

@@ -21,7 +21,7 @@ from scamsieve.functions import hashing as H
 from scamsieve.operators.corpus import DEFAULT_CAP, CorpusBuild, build_corpus
 from scamsieve.sources import labelled as LB
 from scamsieve.sources.csv import write_corpus_csv
-from scamsieve.sources.tables import table_path
+from scamsieve.sources.tables import table_path, write_table
 
 SOURCE_TABLES = {"sms": "sms_raw", "email": "email_raw", "url": "url_raw"}
 SEED_TABLE = "seed_examples"
@@ -142,24 +142,20 @@ def prepare(
     build = build_corpus(ingested, cap, seed)
     out = output_path.rstrip("/")
     corpus_path, csv_path = f"{out}/corpus", f"{out}/corpus_csv"
-    build.corpus.write.mode(mode).parquet(corpus_path)
-    written = spark.read.parquet(corpus_path)
+    written = write_table(build.corpus, corpus_path, mode)
     write_corpus_csv(written, csv_path, mode)
     # One pass over each source gives both its status and its drop counts.
-    ingested.label_stats.write.mode(mode).parquet(f"{out}/label_stats")
-    stats = spark.read.parquet(f"{out}/label_stats")
-    LB.status_from_stats(stats).unionByName(ingested.skipped_status).write.mode(mode).parquet(
-        f"{out}/ingest_status"
+    stats = write_table(ingested.label_stats, f"{out}/label_stats", mode)
+    status = write_table(
+        LB.status_from_stats(stats).unionByName(ingested.skipped_status), f"{out}/ingest_status", mode
     )
-    LB.dropped_from_stats(stats).write.mode(mode).parquet(f"{out}/dropped_labels")
-    corpus_totals(written).write.mode(mode).parquet(f"{out}/totals")
-    corpus_profile(written).write.mode(mode).parquet(f"{out}/profile")
+    dropped = write_table(LB.dropped_from_stats(stats), f"{out}/dropped_labels", mode)
     return PrepareResult(
         corpus=written,
-        status=spark.read.parquet(f"{out}/ingest_status"),
-        dropped=spark.read.parquet(f"{out}/dropped_labels"),
-        totals=spark.read.parquet(f"{out}/totals"),
-        profile=spark.read.parquet(f"{out}/profile"),
+        status=status,
+        dropped=dropped,
+        totals=write_table(corpus_totals(written), f"{out}/totals", mode),
+        profile=write_table(corpus_profile(written), f"{out}/profile", mode),
         corpus_path=corpus_path,
         csv_path=csv_path,
     )

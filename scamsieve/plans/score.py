@@ -23,7 +23,7 @@ from scamsieve.functions import text as TX
 from scamsieve.operators.fixed_model import TokenWeightModel
 from scamsieve.operators.partitions import spread
 from scamsieve.sources import schemas
-from scamsieve.sources.tables import SourceUnavailable, read_declared
+from scamsieve.sources.tables import SourceUnavailable, read_declared, write_table
 
 VERDICT_COLUMNS = ["label", "confidence", "scam_probability", "legit_probability"]
 
@@ -61,8 +61,7 @@ def score(
     Scoring is CPU-bound, so an input read from few file splits is spread over
     the cores first.
     """
-    score_frame(spread(input_df), model, text_col, clean).write.mode(mode).parquet(output_path)
-    return spark.read.parquet(output_path)
+    return write_table(score_frame(spread(input_df), model, text_col, clean), output_path, mode)
 
 
 def load_any_model(spark: SparkSession, path: str):

@@ -68,6 +68,29 @@ def _file_schema(spark: SparkSession, reader, path: str) -> T.StructType:
     return _SCHEMAS[key]
 
 
+def write_table(
+    df: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    partition_by: list[str] | None = None,
+) -> DataFrame:
+    """Write ``df`` as Parquet and return the written table.
+
+    The table is read back with the schema it was written with, so reading it
+    needs no schema-inference job.
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    schema = df.schema
+    if partition_by:
+        fields = [f for f in schema.fields if f.name not in partition_by]
+        fields += [schema[c] for c in partition_by]
+        schema = T.StructType(fields)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the known tables from a folder of parquet tables."""
     return read_declared(spark, table_path(folder, name), schemas.BY_TABLE[name])
