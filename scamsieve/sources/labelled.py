@@ -176,6 +176,7 @@ def label_stats(normalized: DataFrame, spec: SourceSpec) -> DataFrame:
 
 
 def status_from_stats(stats: DataFrame) -> DataFrame:
+    """Per read source: rows read and rows with a usable label (status ``ok``)."""
     return stats.groupBy("source", "source_rank").agg(
         F.sum("rows").cast("long").alias("rows_read"),
         F.sum(F.when(F.col("usable"), F.col("rows")).otherwise(F.lit(0))).cast("long").alias("rows_kept"),
@@ -186,6 +187,7 @@ def status_from_stats(stats: DataFrame) -> DataFrame:
 
 
 def dropped_from_stats(stats: DataFrame) -> DataFrame:
+    """Rows dropped per source and rejected raw label value."""
     return stats.where(~F.col("usable") & (F.col("source") != F.lit(SEED_SOURCE))).select(
         "source", "raw_label", "rows"
     )
