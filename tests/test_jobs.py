@@ -59,3 +59,18 @@ def test_score_job_keeps_input_columns(spark, sf001, tmp_path):
     assert scored.columns == inbound.columns + SC.VERDICT_COLUMNS
     assert scored.count() == inbound.count()
     assert scored.where(F.col("text").isNull() != F.col("label").isNull()).count() == 0
+
+
+def test_stage_counts_never_increase_and_unlabelled_source_gets_zero_row(spark, sf001):
+    from scamsieve.operators.corpus import build_corpus
+    from scamsieve.sources import labelled as LB
+
+    # Made-up SMS rows for the test: none of their labels is usable.
+    bad = spark.createDataFrame([(1, "free prize inside!", "SPAM"), (2, "see you soon, ok?", None)],
+                                "row_id long, sms string, label string")
+    sources = [(LB.SMS, bad), (LB.URL, table_path(sf001, "url_raw"))]
+    build = build_corpus(LB.ingest(spark, sources, seeds_path=table_path(sf001, P.SEED_TABLE)))
+    counts = {r["source"]: (r["scam"], r["legit"]) for r in P.source_class_counts(build).collect()}
+    assert counts["sms"] == (0, 0) and set(counts) == {"sms", "url", "seed"}
+    stages = [r["rows"] for r in P.stage_row_counts(build).orderBy("stage_order").collect()]
+    assert stages == sorted(stages, reverse=True) and stages[-1] == build.deduped.count()
