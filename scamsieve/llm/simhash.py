@@ -68,7 +68,7 @@ def covering_masks(radius: int, seed: int = SEED) -> list[int]:
 
 
 def near_in_group(values: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
-    """Index pairs that connect just the values that chains of near ones connect.
+    """Index pairs that connect just the unsigned values that chains of near ones connect.
 
     A breadth-first walk: each value is compared with those not yet reached, so that a group
     in which all are near takes one pass and gives one pair for each value but the first.
@@ -102,7 +102,7 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
             links = [
                 (ids[start + i], ids[start + j])
                 for start, size in zip(bounds[:-1][sizes > 1].tolist(), sizes[sizes > 1].tolist())
-                for i, j in near_in_group(bits[start : start + size], radius)
+                for i, j in near_in_group(bits[start : start + size].view(np.uint64), radius)
             ]
             a, b = np.array(links, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
