@@ -59,6 +59,13 @@ def anchors(words: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
     return at, ((hashes[at] >> low) % np.uint64(n_parts) << low) | hashes[at] & np.uint64((1 << 8 * KEY_BYTES) - 1)
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of ``values`` are in the sorted ``known``; costs nothing for each of the known."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _pack_keys(keys: np.ndarray) -> bytes:
     return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]).tobytes()
 
@@ -107,7 +114,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         every = np.sort(np.concatenate(keys))
         common = np.unique(every[1:][every[1:] == every[:-1]])
         return _rows(ASKED, [
-            (at, part.as_py(), _pack_keys(own)) for part, k in zip(rows["part"], keys) if len(own := k[np.isin(k, common)])
+            (at, part.as_py(), _pack_keys(own)) for part, k in zip(rows["part"], keys) if len(own := k[among(k, common)])
         ])
 
     def extend(rows: pa.Table, told: pa.Table) -> pa.Table:
@@ -122,7 +129,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         ]))
         hashes, ids = [], []
         for doc_id, words, (at, keys) in zip(rows["doc_id"].to_pylist(), texts, found):
-            if len(hits := at[np.isin(keys, common)]):
+            if len(hits := at[among(keys, common)]):
                 marks = np.zeros(len(words) + PERIOD, np.int64)
                 marks[hits + 1] = 1  # so that a running sum counts the hits before a position
                 marks = np.cumsum(marks)
@@ -158,7 +165,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         passages = [run_hashes(words, WINDOW) for _, words in texts]
         every = np.sort(np.concatenate([*passages, np.empty(0, np.uint64)]))
         twice = np.unique(every[1:][every[1:] == every[:-1]])  # others of the part's own cannot matter
-        own = [(p[hit], np.full(int(hit.sum()), i)) for p, i in zip(passages, ids) if (hit := np.isin(p, twice)).any()]
+        own = [(p[hit], np.full(int(hit.sum()), i)) for p, i in zip(passages, ids) if (hit := among(p, twice)).any()]
         keys = [k for k, _ in own] + [np.frombuffer(x.as_py(), np.uint64) for x in told["keys"]]
         docs = [i for _, i in own] + [np.frombuffer(x.as_py(), np.int64) for x in told["docs"]]
         known, first = first_documents(np.concatenate([*keys, np.empty(0, np.uint64)]), np.concatenate([*docs, np.empty(0, np.int64)]))
