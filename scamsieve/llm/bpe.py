@@ -4,7 +4,8 @@ Texts are split by the tokenizer's pattern, and the distinct words of a batch ar
 together. An inverted index holds, for each possible merge, the positions of its pair over
 all those words. Merges are applied in the order of their rank, each at all its positions,
 and only the neighbours of a merged pair enter the index anew. What a word became is kept
-for the batches that follow, up to :data:`KEPT_WORDS` words.
+for the batches that follow: all words since the count last reached :data:`KEPT_WORDS`, and
+those of the time before that, as long as they are met again.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from scamsieve.llm import tables
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-KEPT_WORDS = 600_000
+KEPT_WORDS = 350_000
 BATCH_CHARS = 6_000_000
 NO_RANK = np.iinfo(np.int64).max
 
@@ -69,6 +70,7 @@ class Codec:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.byte_ids = np.array([ranks[bytes((b,))] for b in range(256)])
         pairs = sorted(
             (ranks[a] << 32 | ranks[b], rank)
@@ -87,8 +89,8 @@ class Codec:
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NO_RANK)
 
-    def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Ids of each piece, by replaying the merges over all pieces at once."""
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed ids of each piece, by replaying the merges over all pieces at once."""
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         ends = np.cumsum(sizes)
         n = int(ends[-1]) if len(ends) else 0
@@ -119,7 +121,8 @@ class Codec:
         enter_pairs(np.arange(n))
         while order:
             rank = heappop(order)
-            places = np.unique(np.concatenate(index.pop(rank)))
+            places = np.sort(np.concatenate(index.pop(rank)))
+            places = places[np.append(True, places[1:] != places[:-1])]
             places = places[self.rank_of(symbols[places], symbols[after[places]]) == rank]
             if not len(places):
                 continue
@@ -140,27 +143,35 @@ class Codec:
             near = np.concatenate([before[left], left])
             enter_pairs(near[(near < n) & (after[near] < n)])
         kept = symbols[:n] >= 0
-        return np.split(symbols[:n][kept], np.cumsum(np.bincount(piece[kept], minlength=len(pieces)))[:-1])
+        packed = symbols[:n][kept].astype("<u4").tobytes()
+        cuts = [0, *(4 * np.cumsum(np.bincount(piece[kept], minlength=len(pieces)))).tolist()]
+        return [packed[start:end] for start, end in zip(cuts, cuts[1:])]
 
-    def learn(self, words: set[str]) -> None:
+    def learn(self, words: list[str]) -> None:
         """Encode words not met before."""
-        split = {word: self.split.findall(word[1:] if word[0:1] == " " else " " + word) for word in words}
-        pieces = [piece.encode() for piece in set(chain.from_iterable(split.values()))]
-        ids = {p.decode(): np.array([self.ranks[p]]) for p in pieces if p in self.ranks}
-        if rest := [p for p in pieces if p not in self.ranks]:
-            ids.update(zip((p.decode() for p in rest), self.merge(rest)))
-        packed = {piece: x.astype("<u4").tobytes() for piece, x in ids.items()}
-        for word, parts in split.items():
-            self.known[word] = b"".join(map(packed.__getitem__, parts))
+        split = [self.split.findall(word[1:] if word[0:1] == " " else " " + word) for word in words]
+        packed: dict[str, bytes] = {}
+        rest: list[str] = []
+        for piece in set(chain.from_iterable(split)):
+            rank = self.ranks.get(piece.encode())
+            if rank is None:
+                rest.append(piece)
+            else:
+                packed[piece] = rank.to_bytes(4, "little")
+        if rest:
+            packed.update(zip(rest, self.merge([piece.encode() for piece in rest])))
+        self.known.update((word, b"".join([packed[piece] for piece in parts])) for word, parts in zip(words, split))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as packed little-endian unsigned 32-bit integers."""
         split = list(map(words_of, texts))
         coded = [list(map(self.known.get, words)) for words in split]
-        if new := {word for words, ids in zip(split, coded) if None in ids for word, x in zip(words, ids) if x is None}:
-            if len(self.known) + len(new) > KEPT_WORDS:
-                self.known = {}
-            self.learn(new)
+        if missing := {word for words, ids in zip(split, coded) if None in ids for word, x in zip(words, ids) if x is None}:
+            again = {word: self.older[word] for word in missing & self.older.keys()}
+            if len(self.known) + len(missing) > KEPT_WORDS:
+                self.known, self.older = {}, self.known
+            self.known.update(again)
+            self.learn(list(missing - again.keys()))
             for words, ids in zip(split, coded):
                 if None in ids:
                     ids[:] = [self.known[word] if x is None else x for word, x in zip(words, ids)]
