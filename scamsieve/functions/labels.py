@@ -18,8 +18,8 @@ SCAM = 1
 SMS_LABELS = {"spam": SCAM, "1": SCAM, "ham": LEGIT, "0": LEGIT}
 URL_LABELS = {"phishing": SCAM, "legitimate": LEGIT}
 
-# Wide enough for any label written as a decimal number; longer values are null.
-_NUMERIC = "decimal(38,9)"
+# All digits before the point that an int can have, and as many after it as still fit.
+_NUMERIC = "decimal(38,28)"
 
 
 def lookup_label(raw: Column | str, mapping: Mapping[str, int]) -> Column:

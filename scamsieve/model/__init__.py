@@ -1 +1 @@
-"""MLlib text classifier, round-based training with early stopping, subword encoding, batch models."""
+"""MLlib text classifier, round-based training with early stopping, batch models."""

@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scamsieve.functions import text as TX
-
 DEFAULT_BATCH_SIZE = 32
 
 PredictFn = Callable[[np.ndarray], np.ndarray]
@@ -52,32 +50,18 @@ def score_with_batch_model(
     return BatchModel(make_predict_fn, batch_size).append_logits(df, text_col, out_col)
 
 
-def token_weight_predict_fn(
-    weights: Mapping[str, float],
-    bias: float = -2.0,
-    max_tokens: int = TX.DEFAULT_MAX_TOKENS,
-) -> Callable[[], PredictFn]:
-    """A batch model function for a token-weight table, as a user would write one.
+def phrase_predict_fn(weights: Mapping[str, float], bias: float) -> Callable[[], PredictFn]:
+    """A batch model function that adds up the weights of the phrases a text holds.
 
-    Uses the ``regex`` module's Unicode categories with the package's token rule,
-    so it agrees with the built-in fixed-weight scorer.
+    Phrases are lower-case; a batch is searched as one array, over whole texts.
     """
-    table = dict(weights)
-    # Plain values only: ``make`` is shipped to Python workers by value.
-    token_pattern = TX.TOKEN_PATTERN
+    phrases, values = list(weights), list(weights.values())
 
     def make() -> PredictFn:
-        import numpy as np
-        import regex
-
-        pattern = regex.compile(token_pattern)
-
         def predict(texts: np.ndarray) -> np.ndarray:
-            out = np.zeros((len(texts), 2), dtype=np.float64)
-            for i, text in enumerate(texts):
-                toks = pattern.findall(str(text).lower())[:max_tokens]
-                out[i, 1] = bias + sum(table.get(t, 0.0) for t in set(toks))
-            return out
+            lower = np.char.lower(texts.astype(str))
+            found = np.stack([np.char.find(lower, phrase) >= 0 for phrase in phrases], axis=1)
+            return np.stack([np.zeros(len(texts)), bias + found @ np.array(values)], axis=1)
 
         return predict
 

@@ -1,18 +1,14 @@
 """Fixed token-weight scoring model.
 
-Logits are ``[0, z]`` with ``z = bias + sum of the weights of the distinct
-tokens (first 254) that appear in the weight table``. Because the whole model
-is a handful of numbers, scoring is a narrow map with no shuffle and no Python:
-a weight table of bounded size is inlined as a literal map and summed with a
-higher-order ``aggregate`` expression inside whole-stage code generation.
-
-A weight table larger than ``max_inline`` entries is not inlined; scoring then
-joins the distinct texts' tokens with the weight table instead (see
-:class:`JoinedTokenWeightModel`).
+Logits are ``[0, z]`` with ``z = bias + sum of the weights of the distinct tokens of the
+text that appear in the weight table``. The whole model is a short list of numbers, so it
+becomes part of the expression, and scoring is a narrow map with no shuffle and no Python,
+in batches and streams alike.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,9 +17,6 @@ from pyspark.sql import functions as F
 from scamsieve.functions import text as TX
 
 DEFAULT_BIAS = -2.0
-# Inlined tables are matched per row (a hash set of the known tokens), so their
-# cost grows with the table; larger tables take the join path.
-DEFAULT_MAX_INLINE = 1_000
 
 
 @dataclass(frozen=True)
@@ -32,26 +25,19 @@ class TokenWeightModel:
 
     weights: tuple[tuple[str, float], ...]
     bias: float = DEFAULT_BIAS
-    max_tokens: int = TX.DEFAULT_MAX_TOKENS
+    max_tokens: int | None = None  # None: all tokens of a text
 
     @classmethod
     def from_table(
         cls,
         table: DataFrame,
         bias: float = DEFAULT_BIAS,
-        max_tokens: int = TX.DEFAULT_MAX_TOKENS,
-        max_inline: int = DEFAULT_MAX_INLINE,
-    ) -> "TokenWeightModel | JoinedTokenWeightModel":
-        """Load a ``(token, weight)`` table once; small tables are inlined.
-
-        Only up to ``max_inline + 1`` rows are fetched to decide, so a huge table
-        never reaches the driver.
-        """
-        rows = table.select("token", "weight").where(F.col("token").isNotNull()).limit(max_inline + 1).collect()
-        if len(rows) > max_inline:
-            return JoinedTokenWeightModel(table.select("token", "weight"), bias, max_tokens)
+        max_tokens: int | None = None,
+    ) -> "TokenWeightModel":
+        """Load a ``(token, weight)`` table; a repeated token is an error."""
+        rows = table.select("token", "weight").where(F.col("token").isNotNull()).collect()
         tokens = [r["token"] for r in rows]
-        repeated = sorted({t for t in tokens if tokens.count(t) > 1})
+        repeated = sorted(t for t, n in Counter(tokens).items() if n > 1)
         if repeated:
             raise ValueError(f"token-weight table repeats token(s): {repeated[:10]}")
         return cls(tuple((r["token"], float(r["weight"])) for r in rows), bias, max_tokens)
@@ -92,35 +78,3 @@ class TokenWeightModel:
 
     def append_logits(self, df: DataFrame, text_col: str = "text", out_col: str = "logits") -> DataFrame:
         return df.withColumn(out_col, self.logits(text_col))
-
-
-@dataclass(frozen=True)
-class JoinedTokenWeightModel:
-    """Scoring with a weight table too large to inline.
-
-    Distinct texts are tokenised, their distinct tokens joined with the weight
-    table on the token (AQE splits hot tokens), summed per text, and the sums
-    joined back on the text. Results equal the inlined model's.
-    """
-
-    table: DataFrame
-    bias: float = DEFAULT_BIAS
-    max_tokens: int = TX.DEFAULT_MAX_TOKENS
-
-    def append_logits(self, df: DataFrame, text_col: str = "text", out_col: str = "logits") -> DataFrame:
-        texts = df.select(F.col(text_col).alias("_t")).where(F.col("_t").isNotNull()).distinct()
-        toks = texts.select(
-            "_t", F.explode(F.array_distinct(TX.tokens("_t", self.max_tokens))).alias("token")
-        )
-        sums = (
-            toks.join(self.table, "token")
-            .groupBy("_t")
-            .agg(F.sum("weight").alias("_w"))
-        )
-        scored = texts.join(sums, "_t", "left").select(
-            "_t", (F.lit(self.bias) + F.coalesce(F.col("_w"), F.lit(0.0))).alias("_z")
-        )
-        out = df.join(scored, df[text_col].eqNullSafe(scored["_t"]), "left")
-        return out.withColumn(
-            out_col, F.when(F.col("_z").isNotNull(), F.array(F.lit(0.0), F.col("_z")))
-        ).drop("_t", "_z")

@@ -34,20 +34,9 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def count_matching(spark: SparkSession, path: str, pattern: str, limit: int) -> int:
-    """Entries under ``path`` whose names match the glob ``pattern``, counted up to
-    ``limit`` (the listing stops there, so a huge folder is not walked to the end)."""
-    import fnmatch
-
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return 0
-    found = 0
-    entries = fs.listStatusIterator(p)
-    while found < limit and entries.hasNext():
-        if fnmatch.fnmatch(str(entries.next().getPath().getName()), pattern):
-            found += 1
-    return found
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
 def file_version(spark: SparkSession, path: str) -> tuple[int, int] | None:

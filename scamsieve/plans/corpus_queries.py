@@ -20,7 +20,6 @@ from scamsieve.operators import corpus as C
 from scamsieve.operators import metrics as M
 from scamsieve.operators import split as SP
 from scamsieve.operators.fixed_model import TokenWeightModel
-from scamsieve.operators.partitions import spread
 from scamsieve.plans import prepare as P
 from scamsieve.session import folder_key, run_dir
 from scamsieve.sources import labelled as LB
@@ -280,7 +279,7 @@ def seed_split_placement(spark: SparkSession, folder: str) -> DataFrame:
 # --- fixed-weight checks on the corpus ------------------------------------------
 
 def _fixed_model(spark: SparkSession, folder: str) -> TokenWeightModel:
-    return TokenWeightModel.from_table(read_table(spark, folder, "token_weights"))
+    return TokenWeightModel.from_table(read_table(spark, folder, "token_weights"), max_tokens=TX.DEFAULT_MAX_TOKENS)
 
 
 def _scored_splits(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,21 +359,3 @@ def heldout_errors(spark: SparkSession, folder: str) -> DataFrame:
         "predicted",
         F.round(S.scam_probability("logits"), S.DIGITS).alias("scam_probability"),
     )
-
-
-def tokenize_subword(spark: SparkSession, folder: str) -> DataFrame:
-    """SMS texts as WordPiece ids with [CLS]/[SEP] and at most 256 positions.
-
-    The vocabulary is derived from the SMS texts themselves by a Spark word count
-    (frequent words plus every character seen, as first and continuation pieces).
-    """
-    from scamsieve.model.subword import build_vocabulary, encode_subword
-
-    sms = spread(_normalized(spark, folder, LB.SMS).select("row_id", "text"))
-    vocab = build_vocabulary(sms, "text")
-    encoded = encode_subword(sms, vocab, "text")
-    return encoded.select(
-        "row_id",
-        F.col("encoded.input_ids").alias("input_ids"),
-        F.col("encoded.attention_mask").alias("attention_mask"),
-    )

@@ -147,7 +147,7 @@ def prepare(
     # One pass over each source gives both its status and its drop counts.
     stats = write_table(ingested.label_stats, f"{out}/label_stats", mode)
     status = write_table(
-        LB.status_from_stats(stats).unionByName(ingested.skipped_status), f"{out}/ingest_status", mode
+        LB.status_from_stats(stats, ingested.read_sources(spark)).unionByName(ingested.skipped_status), f"{out}/ingest_status", mode
     )
     dropped = write_table(LB.dropped_from_stats(stats), f"{out}/dropped_labels", mode)
     return PrepareResult(

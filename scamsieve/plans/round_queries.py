@@ -85,3 +85,29 @@ def select_best_round(spark: SparkSession, folder: str) -> DataFrame:
     """Replay early stopping (patience 2) over the rounds' F1 and mark the kept round."""
     history = M.binary_metrics(_round_counts(spark, folder)).select("round", "f1", "accuracy", "loss")
     return M.replay_early_stopping(history).select("round", "f1", "accuracy", "loss", "is_best")
+
+
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and F1 of every round at each threshold from 0.01 to 0.99.
+
+    Rows are first counted by the number of thresholds below their probability, so that the
+    logits are read once and each round has at most 100 counts to add up.
+    """
+    grid = F.array(*[F.lit(k / 100) for k in range(1, 100)])
+    p = S.scam_probability("logits")
+    counts = _logits(spark, folder).select("round", "label", F.size(F.filter(grid, lambda t: p > t)).alias("passed")).groupBy(
+        "round", "passed"
+    ).agg(F.count("*").alias("rows"), F.count_if(F.col("label") == 1).alias("scams"))
+    steps = counts.crossJoin(spark.range(1, 100).select(F.col("id").alias("step")))
+    predicted = F.col("passed") >= F.col("step")
+    swept = steps.groupBy("round", "step").agg(
+        F.sum(F.when(predicted, F.col("rows")).otherwise(0)).alias("predicted_scam"),
+        F.sum(F.when(predicted, F.col("scams")).otherwise(0)).alias("tp"),
+        F.sum("scams").alias("actual"),
+    )
+    ratio = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
+    return swept.select(
+        "round", F.get(grid, F.col("step").cast("int") - 1).alias("threshold"), "predicted_scam",
+        ratio(F.col("tp"), F.col("predicted_scam")).alias("precision"), ratio(F.col("tp"), F.col("actual")).alias("recall"),
+        ratio(2 * F.col("tp"), F.col("predicted_scam") + F.col("actual")).alias("f1"),
+    )

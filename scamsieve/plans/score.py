@@ -21,20 +21,21 @@ from pyspark.sql import DataFrame, SparkSession
 from scamsieve.functions import scores as S
 from scamsieve.functions import text as TX
 from scamsieve.operators.fixed_model import TokenWeightModel
-from scamsieve.operators.partitions import spread
 from scamsieve.sources import schemas
 from scamsieve.sources.tables import SourceUnavailable, read_declared, write_table
 
 VERDICT_COLUMNS = ["label", "confidence", "scam_probability", "legit_probability"]
 
 
-def load_fixed_model(spark: SparkSession, weights_path: str, bias: float = -2.0):
+def load_fixed_model(
+    spark: SparkSession, weights_path: str, bias: float = -2.0, max_tokens: int | None = None
+):
     """Load a token-weight table as a scorer; a missing table is a clear error."""
     try:
         table = read_declared(spark, weights_path, schemas.TOKEN_WEIGHTS)
     except SourceUnavailable as exc:
         raise FileNotFoundError(f"scoring model not found at {weights_path}: {exc}") from exc
-    return TokenWeightModel.from_table(table, bias=bias)
+    return TokenWeightModel.from_table(table, bias=bias, max_tokens=max_tokens)
 
 
 def score_frame(df: DataFrame, model, text_col: str = "text", clean: bool = False) -> DataFrame:
@@ -56,12 +57,8 @@ def score(
     clean: bool = False,
     mode: str = "errorifexists",
 ) -> DataFrame:
-    """Score ``input_df`` with a loaded model, write the rows and return the table.
-
-    Scoring is CPU-bound, so an input read from few file splits is spread over
-    the cores first.
-    """
-    return write_table(score_frame(spread(input_df), model, text_col, clean), output_path, mode)
+    """Score ``input_df`` with a loaded model, write the rows and return the table."""
+    return write_table(score_frame(input_df, model, text_col, clean), output_path, mode)
 
 
 def load_any_model(spark: SparkSession, path: str):
@@ -74,31 +71,18 @@ def load_any_model(spark: SparkSession, path: str):
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description="Score a table of texts, or texts given here.")
-    parser.add_argument("--input", help="table to score (omit with --text)")
+    parser = argparse.ArgumentParser(description="Score a table of texts.")
+    parser.add_argument("--input", required=True, help="table to score")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--text-col", default="text")
     parser.add_argument("--model", required=True, help="saved pipeline folder or token-weight table")
-    parser.add_argument("--out", help="output folder for the scored table")
+    parser.add_argument("--out", required=True, help="output folder for the scored table")
     parser.add_argument("--clean", action="store_true", help="apply the corpus text cleaning first")
-    parser.add_argument("--text", nargs="+", help="score these texts and print review lines")
     args = parser.parse_args(argv)
-    from scamsieve.operators.verdicts import review_lines
     from scamsieve.session import build_session
 
     spark = build_session()
     model = load_any_model(spark, args.model)
-    if args.text:
-        texts = spark.createDataFrame([(t,) for t in args.text], "text string")
-        scored = score_frame(texts, model, "text", args.clean)
-        for row in review_lines(scored).collect():
-            print(f"Input     : {row['excerpt']}")
-            print(f"Verdict   : {row['verdict']}")
-            print(f"Confidence: {row['confidence_text']}")
-            print(f"  {row['scores']}")
-        return
-    if not (args.input and args.out):
-        parser.error("--input and --out are required unless --text is given")
     df = spark.read.format(args.format).load(args.input)
     score(spark, df, model, args.out, args.text_col, args.clean).show(truncate=60)
 

@@ -11,28 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scamsieve import paths
+from scamsieve.functions.text import DEFAULT_MAX_TOKENS
 from scamsieve.model import classifier as CL
 from scamsieve.plans import score as SC
 from scamsieve.session import folder_key, run_dir
 from scamsieve.sources.tables import table_path
 from scamsieve.streaming import scoring as ST
 
-INBOUND_FILES = "inbound_messages.parquet"
-
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.read_message_stream(spark, folder, file_glob=INBOUND_FILES, max_files_per_trigger=1)
-
+    """The inbound table as a stream, be it one file or a folder of part files."""
+    path = table_path(folder, "inbound_messages")
+    if paths.is_folder(spark, path):
+        return ST.read_message_stream(spark, path)
+    return ST.read_message_stream(spark, folder, file_glob="inbound_messages.parquet", max_files_per_trigger=1)
 
-def _spread_to(spark: SparkSession, folder: str) -> int | None:
-    """Cores to spread micro-batches over when the stream's files are fewer than cores.
 
-    Each Parquet file is read by as few tasks as it has row groups; a handful of
-    large files would leave most cores idle while scoring. Many files need no help.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    files = paths.count_matching(spark, folder, INBOUND_FILES, cores)
-    return cores if files < cores else None
+def _model(spark: SparkSession, folder: str):
+    return SC.load_fixed_model(spark, table_path(folder, "token_weights"), max_tokens=DEFAULT_MAX_TOKENS)
 
 
 def _dirs(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
@@ -42,27 +38,27 @@ def _dirs(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
 
 def stream_score_inbound(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict per non-blank arriving message, appended to an output table."""
-    model = SC.load_fixed_model(spark, table_path(folder, "token_weights"))
+    model = _model(spark, folder)
     out, ckpt = _dirs(spark, "stream_score", folder)
     cols = ["msg_id", "channel", "arrived_at", "text", *SC.VERDICT_COLUMNS]
     return ST.score_to_table(
-        spark, _stream(spark, folder), model, out, ckpt, cols, _spread_to(spark, folder)
+        spark, _stream(spark, folder), model, out, ckpt, cols
     )
 
 
 def stream_verdict_report(spark: SparkSession, folder: str) -> DataFrame:
     """Review line (excerpt, verdict wording, percentage) per non-blank arriving message."""
-    model = SC.load_fixed_model(spark, table_path(folder, "token_weights"))
+    model = _model(spark, folder)
     out, ckpt = _dirs(spark, "stream_report", folder)
-    return ST.review_to_table(spark, _stream(spark, folder), model, out, ckpt, _spread_to(spark, folder))
+    return ST.review_to_table(spark, _stream(spark, folder), model, out, ckpt)
 
 
 def stream_channel_verdict_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts of scam and legit verdicts per channel over the stream."""
-    model = SC.load_fixed_model(spark, table_path(folder, "token_weights"))
+    model = _model(spark, folder)
     out, ckpt = _dirs(spark, "stream_counts", folder)
     return ST.count_verdicts_to_table(
-        spark, _stream(spark, folder), model, out, ckpt, min_partitions=_spread_to(spark, folder)
+        spark, _stream(spark, folder), model, out, ckpt
     )
 
 
@@ -74,5 +70,5 @@ def stream_score_inbound_trained(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stream_score_trained", folder)
     cols = ["msg_id", "arrived_at", "text", *SC.VERDICT_COLUMNS]
     return ST.score_to_table(
-        spark, _stream(spark, folder), model, out, ckpt, cols, _spread_to(spark, folder)
+        spark, _stream(spark, folder), model, out, ckpt, cols
     )

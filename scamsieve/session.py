@@ -1,16 +1,13 @@
 """Spark session defaults and the shared working folder.
 
-Jobs that write intermediate tables, checkpoints or models put them under the
-folder named by ``spark.checkpoint.dir``. On a cluster that must be a shared
-file system (HDFS, S3, ...), so it is read from the session and never invented.
-Only a local-mode session (tests, a laptop) gets a private temporary folder when
-the setting is absent.
+Jobs that write intermediate tables, checkpoints or models put them under the folder named
+by ``spark.checkpoint.dir``, or else in the warehouse. On a cluster both are shared storage
+(HDFS, S3, ...); on a laptop the same code uses local folders.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,25 +53,12 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one in local mode.
-
-    Raises on a cluster where ``spark.checkpoint.dir`` is unset: a folder local
-    to the driver would not be visible to executors.
-    """
+    """The session's checkpoint folder: ``spark.checkpoint.dir``, or where that is unset a
+    folder in the warehouse, which all executors share as well."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3, ...) visible to every executor"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="scamsieve-ckpt-"))
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None) or f"{warehouse}/scamsieve-checkpoints")
     return sc.getCheckpointDir()
 
 

@@ -69,17 +69,16 @@ def read_source(spark: SparkSession, spec: SourceSpec, where: str | DataFrame) -
         if missing:
             raise SourceUnavailable(f"{spec.name} lacks required column(s): {', '.join(missing)}")
         return where.select([F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-    return read_declared(spark, where, spec.schema, spec.fmt, dict(spec.options))
+    return read_declared(spark, where, spec.schema, spec.fmt, dict(spec.options), (spec.id_col,) if spec.id_col else ())
 
 
 def normalize(df: DataFrame, spec: SourceSpec) -> DataFrame:
     """One row per input row: source, source_rank, row_id, text, raw_label, category.
 
-    Nothing is dropped or changed; a source without an id column gets
-    ``xxhash64(text)`` as its row id.
+    Nothing is dropped or changed; a row without an id gets ``xxhash64(text)``.
     """
     text = F.col(spec.text_col).cast("string")
-    row_id = F.col(spec.id_col).cast("long") if spec.id_col else F.xxhash64(text)
+    row_id = F.coalesce(F.col(spec.id_col).cast("long"), F.xxhash64(text)) if spec.id_col else F.xxhash64(text)
     return df.select(
         F.lit(spec.name).alias("source"),
         F.lit(spec.rank).alias("source_rank"),
@@ -112,7 +111,7 @@ def seed_rows(seeds: DataFrame, rank: int = SEED_RANK) -> DataFrame:
     return seeds.select(
         F.lit(SEED_SOURCE).alias("source"),
         F.lit(rank).alias("source_rank"),
-        F.col("seed_pos").cast("long").alias("row_id"),
+        F.coalesce(F.col("seed_pos").cast("long"), F.xxhash64("text")).alias("row_id"),
         F.col("text").cast("string").alias("text"),
         F.col("label").cast("int").alias("label"),
         F.col("category").cast("string").alias("category"),
@@ -129,11 +128,17 @@ class Ingested:
     label_stats: DataFrame  # source, source_rank, usable, raw_label (if unusable), rows
     skipped: dict[str, str]  # name -> error message
     skipped_status: DataFrame  # status rows of skipped sources
+    read: list[tuple[str, int]]  # name and rank of sources that were read
 
     @property
     def status(self) -> DataFrame:
         """Per source: ok or skipped, the error, rows read and rows with a usable label."""
-        return status_from_stats(self.label_stats).unionByName(self.skipped_status)
+        spark = self.skipped_status.sparkSession
+        return status_from_stats(self.label_stats, self.read_sources(spark)).unionByName(self.skipped_status)
+
+    def read_sources(self, spark: SparkSession) -> DataFrame:
+        """(source, source_rank) of every source that was read, be it empty."""
+        return spark.createDataFrame(self.read, "source string, source_rank int")
 
     @property
     def dropped(self) -> DataFrame:
@@ -175,11 +180,12 @@ def label_stats(normalized: DataFrame, spec: SourceSpec) -> DataFrame:
     )
 
 
-def status_from_stats(stats: DataFrame) -> DataFrame:
-    """Per read source: rows read and rows with a usable label (status ``ok``)."""
-    return stats.groupBy("source", "source_rank").agg(
-        F.sum("rows").cast("long").alias("rows_read"),
-        F.sum(F.when(F.col("usable"), F.col("rows")).otherwise(F.lit(0))).cast("long").alias("rows_kept"),
+def status_from_stats(stats: DataFrame, read: DataFrame) -> DataFrame:
+    """Per read source: rows read and rows with a usable label (status ``ok``), 0 if it is empty."""
+    rows = F.coalesce("rows", F.lit(0))
+    return read.join(stats.drop("source_rank"), "source", "left").groupBy("source", "source_rank").agg(
+        F.sum(rows).cast("long").alias("rows_read"),
+        F.sum(F.when(F.col("usable"), rows).otherwise(F.lit(0))).cast("long").alias("rows_kept"),
     ).select(
         "source", F.col("source_rank").cast("int").alias("source_rank"), F.lit("ok").alias("status"),
         F.lit(None).cast("string").alias("error"), "rows_read", "rows_kept",
@@ -207,6 +213,7 @@ def ingest(
     kept: dict[str, DataFrame] = {}
     skipped: dict[str, str] = {}
     skipped_rows: list[tuple] = []
+    read: list[tuple[str, int]] = []
     stats_parts: list[DataFrame] = []
     for spec, path in sources:
         try:
@@ -216,18 +223,20 @@ def ingest(
             skipped_rows.append((spec.name, spec.rank, "skipped", str(exc), None, None))
             continue
         normalized[spec.name] = norm
+        read.append((spec.name, spec.rank))
         kept[spec.name] = labelled(norm, spec)
         stats_parts.append(label_stats(norm, spec))
 
     seeds = None
     if seeds_df is None and seeds_path is not None:
         try:
-            seeds_df = read_declared(spark, seeds_path, schemas.SEED_EXAMPLES)
+            seeds_df = read_declared(spark, seeds_path, schemas.SEED_EXAMPLES, optional=("seed_pos",))
         except SourceUnavailable as exc:
             skipped[SEED_SOURCE] = str(exc)
             skipped_rows.append((SEED_SOURCE, SEED_RANK, "skipped", str(exc), None, None))
     if seeds_df is not None:
         seeds = seed_rows(seeds_df)
+        read.append((SEED_SOURCE, SEED_RANK))
         stats_parts.append(
             seeds.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(SEED_SOURCE).alias("source"), F.lit(SEED_RANK).alias("source_rank"),
@@ -237,7 +246,7 @@ def ingest(
 
     stats = _union(stats_parts) if stats_parts else spark.createDataFrame([], _STATS_SCHEMA)
     skipped_status = spark.createDataFrame(skipped_rows, _STATUS_SCHEMA)
-    return Ingested(normalized, kept, seeds, stats, skipped, skipped_status)
+    return Ingested(normalized, kept, seeds, stats, skipped, skipped_status, read)
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +26,13 @@ def read_declared(
     schema: T.StructType,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    optional: tuple[str, ...] = (),
 ) -> DataFrame:
     """Read ``path`` and return exactly the declared columns, cast to their types.
 
     Self-describing formats are checked against the file's own schema first, so
     a missing column raises :class:`SourceUnavailable` instead of silently reading
-    nulls. Text formats are read with the declared schema directly.
+    nulls, unless it is ``optional``. Text formats are read with the declared schema directly.
     """
     reader = spark.read.format(fmt).options(**(options or {}))
     try:
@@ -40,13 +42,16 @@ def read_declared(
             file_schema = _file_schema(spark, reader, path)
             df = reader.schema(file_schema).load(path)
         present = {f.name.lower(): f.name for f in df.schema.fields}
-    except PySparkException as exc:
+    except (PySparkException, Py4JJavaError) as exc:
         raise SourceUnavailable(f"cannot read {path}: {_first_line(exc)}") from exc
-    missing = [f.name for f in schema.fields if f.name.lower() not in present]
+    missing = [f.name for f in schema.fields if f.name.lower() not in present and f.name not in optional]
     if missing:
         raise SourceUnavailable(f"{path} lacks required column(s): {', '.join(missing)}")
     return df.select(
-        [F.col(present[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields]
+        [
+            (F.col(present[f.name.lower()]) if f.name.lower() in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
     )
 
 

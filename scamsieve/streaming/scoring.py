@@ -51,16 +51,10 @@ def non_blank(stream: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def scored_stream(
-    stream: DataFrame, model, text_col: str = "text", min_partitions: int | None = None
+    stream: DataFrame, model, text_col: str = "text"
 ) -> DataFrame:
-    """Non-blank rows with label, confidence and both rounded probabilities.
-
-    With ``min_partitions`` each micro-batch is redistributed round-robin before
-    scoring, for sources whose files arrive as few, large, unsplittable chunks.
-    """
+    """Non-blank rows with label, confidence and both rounded probabilities."""
     rows = non_blank(stream, text_col)
-    if min_partitions:
-        rows = rows.repartition(min_partitions)
     scored = model.append_logits(rows, text_col, "_logits")
     return S.with_verdict(scored, "_logits").drop("_logits")
 
@@ -94,14 +88,13 @@ def score_to_table(
     output_path: str,
     checkpoint_path: str,
     columns: list[str] | None = None,
-    min_partitions: int | None = None,
 ) -> DataFrame:
     """Score a message stream into an append-only table and return the table."""
-    frame = scored_stream(stream, model, min_partitions=min_partitions)
+    frame = scored_stream(stream, model)
     if columns:
         frame = frame.select(*columns)
     run_to_table(frame, output_path, checkpoint_path)
-    return spark.read.parquet(output_path)
+    return spark.read.schema(frame.schema).parquet(output_path)
 
 
 def review_to_table(
@@ -110,16 +103,15 @@ def review_to_table(
     model,
     output_path: str,
     checkpoint_path: str,
-    min_partitions: int | None = None,
 ) -> DataFrame:
     """Append one review line per non-blank arriving message."""
     frame = V.review_lines(
-        scored_stream(stream, model, min_partitions=min_partitions),
+        scored_stream(stream, model),
         keep=("msg_id", "arrived_at"),
         with_scores=False,
     )
     run_to_table(frame, output_path, checkpoint_path)
-    return spark.read.parquet(output_path)
+    return spark.read.schema(frame.schema).parquet(output_path)
 
 
 def _write_snapshot(output_path: str):
@@ -149,7 +141,6 @@ def count_verdicts_to_table(
     output_path: str,
     checkpoint_path: str,
     group_cols: tuple[str, ...] = ("channel", "label"),
-    min_partitions: int | None = None,
     state_partitions: int = 8,
 ) -> DataFrame:
     """Running counts of scored deliveries per group, kept in checkpointed state.
@@ -160,7 +151,7 @@ def count_verdicts_to_table(
     partitions at any input size; a restart keeps the number recorded in the
     checkpoint.
     """
-    scored = scored_stream(stream, model, min_partitions=min_partitions)
+    scored = scored_stream(stream, model)
     counts = scored.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("rows"))
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))

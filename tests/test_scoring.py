@@ -6,9 +6,9 @@ import regex
 from pyspark.sql import functions as F
 
 from scamsieve.functions import text as TX
-from scamsieve.model.batch import BatchModel, token_weight_predict_fn
+from scamsieve.model.batch import BatchModel, phrase_predict_fn
 from scamsieve.operators import verdicts as V
-from scamsieve.operators.fixed_model import JoinedTokenWeightModel, TokenWeightModel
+from scamsieve.operators.fixed_model import TokenWeightModel
 from scamsieve.plans import score as SC
 
 WEIGHTS = {"claim": 3.0, "prize": 3.0, "www": 2.0, "!": 1.0, "meeting": -1.5, "凍結": 3.0}
@@ -30,7 +30,7 @@ TEXTS = [
 def brute_z(text):
     if text is None:
         return None
-    toks = TOKENS.findall(text.lower())[:254]
+    toks = TOKENS.findall(text.lower())
     return -2.0 + sum(WEIGHTS.get(t, 0.0) for t in set(toks))
 
 
@@ -46,22 +46,19 @@ def test_inline_model_matches_brute_force(spark):
         assert got[i] == (None if z is None else [0.0, z])
 
 
-def test_joined_model_equals_inline(spark):
-    table = spark.createDataFrame(list(WEIGHTS.items()), "token string, weight double")
-    inline = TokenWeightModel.from_table(table)
-    joined = TokenWeightModel.from_table(table, max_inline=2)
-    assert isinstance(joined, JoinedTokenWeightModel)
-    a = {r["id"]: r["logits"] for r in inline.append_logits(frame(spark)).collect()}
-    b = {r["id"]: r["logits"] for r in joined.append_logits(frame(spark)).collect()}
-    assert a == b
+def test_large_weight_table(spark):
+    more = {f"word{k}": 0.5 for k in range(2000)}
+    table = spark.createDataFrame([*WEIGHTS.items(), *more.items()], "token string, weight double")
+    model = TokenWeightModel.from_table(table)
+    got = {r["id"]: r["logits"] for r in model.append_logits(frame(spark)).collect()}
+    assert got == {i: None if brute_z(t) is None else [0.0, brute_z(t)] for i, t in enumerate(TEXTS)}
 
 
-def test_batch_model_matches_inline(spark):
-    inline = TokenWeightModel(tuple(WEIGHTS.items()))
-    batch = BatchModel(token_weight_predict_fn(WEIGHTS), batch_size=3)
-    a = {r["id"]: r["logits"] for r in inline.append_logits(frame(spark)).collect()}
-    b = {r["id"]: r["logits"] for r in batch.append_logits(frame(spark)).collect()}
-    assert a == b
+def test_batch_model_sees_whole_texts(spark):
+    model = BatchModel(phrase_predict_fn({"claim": 3.0, "!": 1.0}, bias=-2.0), batch_size=3)
+    got = {r["id"]: r["logits"] for r in model.append_logits(frame(spark)).collect()}
+    z = [None if t is None else -2.0 + 3.0 * ("claim" in t.lower()) + ("!" in t) for t in TEXTS]
+    assert got == {i: None if x is None else [0.0, x] for i, x in enumerate(z)}
 
 
 def test_ties_and_nulls_in_verdicts(spark):
