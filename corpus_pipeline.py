@@ -60,10 +60,10 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """
     tables.send_package(spark)
     table = bpe.read_rank_table()
-    coded = docs.select("doc_id", "source", "lang", "text", bpe.encode_texts(F.col("text"), table).alias("ids"))
+    coded = docs.select("doc_id", "source", "lang", "text", bpe.round_trip(F.col("text"), table).alias("coded"))
     return coded.select(
-        "doc_id", "source", "lang", F.expr("cast(length(ids) div 4 as bigint)").alias("n_tokens"), "ids",
-        (bpe.decode_ids(F.col("ids"), table) == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"),
+        "doc_id", "source", "lang", F.expr("cast(length(coded.ids) div 4 as bigint)").alias("n_tokens"), "coded.ids",
+        (F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"),
     )
 
 

@@ -27,8 +27,8 @@ from scamsieve.llm import tables
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-KEPT_WORDS = 350_000
-BATCH_CHARS = 6_000_000
+KEPT_WORDS = 200_000
+BATCH_CHARS = 2_500_000
 NO_RANK = np.iinfo(np.int64).max
 
 BLANKS = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -225,6 +225,20 @@ def decode_ids(ids: Column, table: bytes) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column, table: bytes, pattern: str = SPLIT) -> Column:
+    """``struct(ids, decoded)`` of each whole text: :func:`encode_texts`, and :func:`decode_ids`
+    of its result, in one pass through one worker."""
+
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        codec = _codec(table, pattern)
+        ids = pa.array(chain.from_iterable(map(codec.encode, _batches(texts))), pa.binary())
+        decoded = pa.array((codec.decode(x.as_py()) for x in ids), pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return both(text)
+
+
 def read_rank_table(folder: str | None = None, name: str = RANK_FILE) -> bytes:
     """A rank file's content; ``folder`` defaults to the environment's TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
@@ -233,8 +247,7 @@ def read_rank_table(folder: str | None = None, name: str = RANK_FILE) -> bytes:
 
 def with_token_digests(docs: DataFrame, table: bytes) -> DataFrame:
     """doc_id, number of tokens, and digests of the ids and of the bytes they decode to."""
-    coded = docs.select("doc_id", encode_texts(F.col("text"), table).alias("ids"))
-    coded = coded.select("doc_id", "ids", decode_ids(F.col("ids"), table).alias("decoded"))
+    coded = docs.select("doc_id", round_trip(F.col("text"), table).alias("coded")).select("doc_id", "coded.*")
     return coded.select(
         "doc_id",
         F.expr("cast(length(ids) div 4 as bigint)").alias("n_tokens"),
