@@ -27,8 +27,8 @@ from scamsieve.llm import tables
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-KEPT_WORDS = 200_000
-BATCH_CHARS = 2_500_000
+KEPT_WORDS = 120_000
+BATCH_CHARS = 1_500_000
 NO_RANK = np.iinfo(np.int64).max
 
 BLANKS = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -232,9 +232,14 @@ def round_trip(text: Column, table: bytes, pattern: str = SPLIT) -> Column:
     @F.arrow_udf("struct<ids:binary,decoded:binary>")
     def both(texts: pa.Array) -> pa.Array:
         codec = _codec(table, pattern)
-        ids = pa.array(chain.from_iterable(map(codec.encode, _batches(texts))), pa.binary())
-        decoded = pa.array((codec.decode(x.as_py()) for x in ids), pa.binary())
-        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+        parts = []
+        for batch in _batches(texts):  # no more than one batch's ids stand as Python objects
+            ids = codec.encode(batch)
+            parts.append((pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.binary())))
+        out = pa.StructArray.from_arrays([pa.concat_arrays(column) for column in zip(*parts)], ["ids", "decoded"])
+        del parts
+        pa.default_memory_pool().release_unused()
+        return out
 
     return both(text)
 
