@@ -12,7 +12,7 @@ Layout:
 * ``operators``  -- DataFrame operators (exact per-group caps, exact ranks,
   keep-first deduplication, stratified split, metrics, fixed-weight scoring).
 * ``model``      -- MLlib pipeline, round-based training with early stopping,
-  subword encoding and user-supplied batch models.
+  user-supplied batch models.
 * ``plans``      -- End-to-end jobs (prepare, train, evaluate, score) and the
   named queries that run them over a folder of tables.
 * ``streaming``  -- Structured Streaming forms of scoring and counting.
