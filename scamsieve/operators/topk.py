@@ -8,14 +8,9 @@ order key is a uniformly distributed hex digest, which allows a cheaper plan:
 1. Count rows per group and per bucket of the key's first hex digits. The
    counts are a partial (map-side) aggregate, so hot groups cost nothing extra.
 2. Running totals over the small count table give, per group, the bucket where
-   the k-th row lies and how many rows lie before it.
-3. While a boundary bucket is still large, repeat on it with the next digits
-   (by default 2, then 3, then 3 hex digits: at most 1/4.3 billion of the group
-   remains in the boundary bucket).
-4. Keep the rows below the boundary, rank only the few inside it.
-
-Only per-group boundaries reach the driver (one row per group that exceeds k,
-checked against ``max_groups``); the rows themselves stay distributed.
+   the k-th row lies and how many rows of that bucket belong to the result.
+3. Drop the rows beyond that bucket where they are read, and rank the others
+   within their own bucket.
 """
 
 from __future__ import annotations
@@ -23,21 +18,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Hex digits added per level: a coarse first level keeps the map-side partial
-# counts small (256 buckets per group), later levels refine only the boundary.
-DEFAULT_LEVEL_DIGITS = (2, 3, 3)
-DEFAULT_MAX_GROUPS = 100_000
-# A boundary bucket this small is ranked directly instead of refined further.
-DEFAULT_MAX_CANDIDATES = 200_000
-
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    return reduce(lambda a, b: a & b, conds)
+# 65,536 buckets a group: a bucket of a class of a billion rows has about 15,000.
+DEFAULT_DIGITS = 4
 
 
 def smallest_per_group(
@@ -46,77 +31,35 @@ def smallest_per_group(
     key_col: str,
     tiebreak_cols: Sequence[str],
     k: int,
-    level_digits: Sequence[int] = DEFAULT_LEVEL_DIGITS,
-    max_groups: int = DEFAULT_MAX_GROUPS,
-    max_candidates: int = DEFAULT_MAX_CANDIDATES,
+    digits: int = DEFAULT_DIGITS,
 ) -> DataFrame:
     """Rows of ``df`` that are among the ``k`` smallest ``(key, tiebreak)`` of their group.
 
     ``key_col`` must hold lower-case hex strings of equal length (an md5 digest).
-    Exactly ``min(k, n)`` rows survive per group of ``n`` rows.
+    Exactly ``min(k, n)`` rows survive per group of ``n`` rows. The last bucket of each
+    group of at least ``k`` rows is broadcast, one row a group: this is for groups such as
+    the classes of a few sources, not for groups that grow with the data.
     """
     if k <= 0:
         return df.limit(0)
-    spark = df.sparkSession
-    groups = list(group_cols)
-    group_fields = [df.schema[c] for c in groups]
-    state_schema = T.StructType(
-        [T.StructField(f.name, f.dataType) for f in group_fields]
-        + [T.StructField("_prefix", T.StringType()), T.StructField("_before", T.LongType())]
+    bucket = F.substring(key_col, 1, digits)
+    running = Window.partitionBy(*[f"_{c}" for c in group_cols]).orderBy("_last").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    state: DataFrame | None = None
-    prefix_len = 0
-    for digits in level_digits:
-        if state is None:
-            candidates = df.select(*groups, key_col).withColumn("_before", F.lit(0).cast("long"))
-        else:
-            s = F.broadcast(state)
-            candidates = (
-                df.select(*groups, key_col)
-                .join(s, _null_safe_on(df, s, groups))
-                .where(F.substring(df[key_col], 1, prefix_len) == s["_prefix"])
-                .select(*[df[c] for c in groups], df[key_col], s["_prefix"], s["_before"])
-            )
-        bucket = F.substring(F.col(key_col), prefix_len + 1, digits)
-        by = [*groups, "_prefix"] if state is not None else groups
-        hist = candidates.groupBy(*by, bucket.alias("_bucket")).agg(
-            F.count(F.lit(1)).alias("_n"), F.first("_before").alias("_before")
-        )
-        running = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        hist = hist.withColumn("_cum", F.col("_before") + F.sum("_n").over(running))
-        boundary = hist.where(F.col("_cum") >= F.lit(k)).groupBy(*groups).agg(
-            F.min(
-                F.struct(
-                    F.col("_bucket").alias("b"),
-                    (F.col("_cum") - F.col("_n")).alias("before"),
-                    (F.col("_prefix") if state is not None else F.lit("")).alias("p"),
-                    F.col("_n").alias("n"),
-                )
-            ).alias("_m")
-        )
-        rows = boundary.limit(max_groups + 1).collect()
-        if len(rows) > max_groups:
-            raise ValueError(f"more than {max_groups} groups exceed the limit of {k} rows")
-        state_rows = [
-            tuple(r[c] for c in groups) + (r["_m"]["p"] + r["_m"]["b"], int(r["_m"]["before"]))
-            for r in rows
-        ]
-        state = spark.createDataFrame(state_rows, state_schema)
-        prefix_len += digits
-        if all(r["_m"]["n"] <= max_candidates for r in rows):
-            break
-
-    # Rows of groups with no boundary (n <= k) are all kept.
-    s = F.broadcast(state)
-    joined = df.join(s, _null_safe_on(df, s, groups), "left")
-    head = F.substring(df[key_col], 1, prefix_len)
-    keep = s["_prefix"].isNull() | (head <= s["_prefix"])
-    candidates = joined.where(keep).select(df["*"])
-    order = Window.partitionBy(*groups).orderBy(F.col(key_col), *[F.col(c) for c in tiebreak_cols])
+    last = (
+        df.groupBy(*[F.col(c).alias(f"_{c}") for c in group_cols], bucket.alias("_last"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_left", F.lit(k) - F.sum("_n").over(running) + F.col("_n"))
+        .where((F.col("_left") > 0) & (F.col("_left") <= F.col("_n")))
+        .drop("_n")
+    )
+    same_group = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group_cols])
+    order = Window.partitionBy(*group_cols, "_bucket").orderBy(key_col, *tiebreak_cols)
     return (
-        candidates.withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= F.lit(k))
-        .drop("_rank")
+        df.join(F.broadcast(last), same_group, "left")
+        .withColumn("_bucket", bucket)
+        .where(F.col("_last").isNull() | (F.col("_bucket") <= F.col("_last")))
+        .withColumn("_rank", F.row_number().over(order))
+        .where(F.col("_last").isNull() | (F.col("_bucket") < F.col("_last")) | (F.col("_rank") <= F.col("_left")))
+        .select(df.columns)
     )

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scamsieve import paths
 from scamsieve.functions import scores as S
 from scamsieve.functions import text as TX
 from scamsieve.sources.tables import write_table
@@ -71,26 +70,21 @@ VERDICT_TABLE_COLUMNS = [
 def latest_per_message(deliveries: DataFrame) -> DataFrame:
     """One row per ``msg_id``: fields of the latest delivery, first and last arrival.
 
-    Accepts raw deliveries (``arrived_at``) or already merged rows
-    (``first_arrived_at`` / ``last_arrived_at``); the reduction is associative
-    and idempotent, so batches can be merged in any order, and repeatedly.
+    Accepts raw deliveries (``arrived_at``) or rows of a verdict table
+    (``first_arrived_at`` / ``last_arrived_at``), whose verdicts stay with the delivery
+    they were made for; the reduction is associative and idempotent, so batches can be
+    merged in any order, and repeatedly.
     """
-    if "arrived_at" in deliveries.columns:
-        d = deliveries.select(
-            "msg_id", *MESSAGE_FIELDS,
-            F.col("arrived_at").alias("first_arrived_at"),
-            F.col("arrived_at").alias("last_arrived_at"),
-        )
-    else:
-        d = deliveries.select("msg_id", *MESSAGE_FIELDS, "first_arrived_at", "last_arrived_at")
-    latest = F.max(F.struct(F.col("last_arrived_at").alias("at"), *[F.col(c) for c in MESSAGE_FIELDS]))
-    return d.groupBy("msg_id").agg(
-        latest.alias("_latest"),
-        F.min("first_arrived_at").alias("first_arrived_at"),
-        F.max("last_arrived_at").alias("last_arrived_at"),
+    raw = "arrived_at" in deliveries.columns
+    verdict = [] if raw else ["label", "scam_probability"]
+    latest = F.struct(F.col("arrived_at" if raw else "last_arrived_at").alias("at"), *MESSAGE_FIELDS, *verdict)
+    return deliveries.groupBy("msg_id").agg(
+        F.max(latest).alias("_latest"),
+        F.min("arrived_at" if raw else "first_arrived_at").alias("first_arrived_at"),
     ).select(
         "msg_id", *[F.col(f"_latest.{c}").alias(c) for c in MESSAGE_FIELDS],
-        "first_arrived_at", "last_arrived_at",
+        "first_arrived_at", F.col("_latest.at").alias("last_arrived_at"),
+        *[F.col(f"_latest.{c}").alias(c) for c in verdict],
     )
 
 
@@ -104,47 +98,23 @@ def _score_verdicts(merged: DataFrame, model) -> DataFrame:
     ).select(*VERDICT_TABLE_COLUMNS)
 
 
-def _versions(spark: SparkSession, table_path: str, committed: bool) -> list[int]:
-    root = table_path.rstrip("/")
-    return [
-        int(name.split("=", 1)[1])
-        for name in paths.children(spark, root)
-        if name.startswith("version=")
-        and (not committed or paths.exists(spark, f"{root}/{name}/_SUCCESS"))
-    ]
-
-
-def current_version(spark: SparkSession, table_path: str) -> int | None:
-    """Highest committed version of a verdict table, or None when it has none."""
-    versions = _versions(spark, table_path, committed=True)
-    return max(versions) if versions else None
-
-
 def read_verdicts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest committed version of a verdict table."""
-    v = current_version(spark, table_path)
-    if v is None:
-        raise FileNotFoundError(f"no verdict table at {table_path}")
-    return spark.read.parquet(f"{table_path.rstrip('/')}/version={v:08d}")
+    """Current rows of a verdict table, one per ``msg_id``."""
+    return latest_per_message(spark.read.parquet(table_path))
 
 
 def merge_verdicts(spark: SparkSession, table_path: str, batch: DataFrame, model) -> DataFrame:
     """Upsert a batch of deliveries into the verdict table keyed by ``msg_id``.
 
-    New ids are inserted, existing ones updated to their latest delivery, and the
-    verdict is recomputed from that delivery's text. Each merge writes a new
-    version folder and commits it with Spark's ``_SUCCESS`` marker; readers take
-    the highest committed version, so a failed merge leaves the table unchanged
-    and merging the same batch twice gives the same rows.
+    Only the batch is scored and written: its latest row per message is appended, and
+    readers reduce the appended rows to one per message. Merging a batch again, or after a
+    failure, changes nothing that they see. :func:`compact_verdicts` drops what is outdated.
     """
-    v = current_version(spark, table_path)
-    incoming = latest_per_message(batch)
-    if v is not None:
-        existing = read_verdicts(spark, table_path).select(
-            "msg_id", *MESSAGE_FIELDS, "first_arrived_at", "last_arrived_at"
-        )
-        incoming = latest_per_message(existing.unionByName(incoming))
-    # A failed earlier merge may have left an uncommitted folder; never reuse its number.
-    nxt = max(_versions(spark, table_path, committed=False), default=-1) + 1
-    target = f"{table_path.rstrip('/')}/version={nxt:08d}"
-    return write_table(_score_verdicts(incoming, model), target)
+    scored = _score_verdicts(latest_per_message(batch), model)
+    scored.write.mode("append").parquet(table_path)
+    return latest_per_message(spark.read.schema(scored.schema).parquet(table_path))
+
+
+def compact_verdicts(spark: SparkSession, table_path: str, target_path: str) -> DataFrame:
+    """Write a verdict table's current rows to a new table, to which later batches can be merged."""
+    return write_table(read_verdicts(spark, table_path), target_path)

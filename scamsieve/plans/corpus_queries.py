@@ -282,31 +282,36 @@ def _fixed_model(spark: SparkSession, folder: str) -> TokenWeightModel:
     return TokenWeightModel.from_table(read_table(spark, folder, "token_weights"), max_tokens=TX.DEFAULT_MAX_TOKENS)
 
 
-def _scored_splits(spark: SparkSession, folder: str) -> DataFrame:
-    corpus = _build(spark, folder).deduped
-    model = _fixed_model(spark, folder)
-    scored = model.append_logits(SP.assign_splits(corpus), "text", "logits")
-    return scored.withColumns(
+def _scored(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    return _fixed_model(spark, folder).append_logits(rows, "text", "logits").withColumns(
         {"z": S.scam_logit("logits"), "predicted": S.predicted_class("logits")}
     )
 
 
+def _scored_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    return _scored(spark, folder, _build(spark, folder, materialize=False).deduped)
+
+
+def _scored_split(spark: SparkSession, folder: str, split: str) -> DataFrame:
+    rows = SP.assign_splits(_build(spark, folder).deduped)
+    return _scored(spark, folder, rows.where(F.col("split") == split))
+
+
 def score_corpus_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion matrix of the fixed-weight model over the whole corpus."""
-    return M.confusion_matrix(M.confusion_counts(_scored_splits(spark, folder)))
+    return M.confusion_matrix(M.confusion_counts(_scored_corpus(spark, folder)))
 
 
 def ties_at_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel, corpus rows whose fixed-model probability is exactly one half."""
-    scored = _scored_splits(spark, folder)
-    return scored.groupBy("category").agg(
+    return _scored_corpus(spark, folder).groupBy("category").agg(
         F.count_if(F.col("z") == 0).alias("ties"),
         F.count_if((F.col("z") == 0) & (F.col("label") == 1)).alias("tied_scam"),
     )
 
 
 def _test_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return _scored_splits(spark, folder).where(F.col("split") == SP.TEST)
+    return _scored_split(spark, folder, SP.TEST)
 
 
 def evaluate_heldout_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,7 +341,7 @@ def per_channel_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy and scam F1 of the fixed-weight model on the validation split."""
-    val = _scored_splits(spark, folder).where(F.col("split") == SP.VALIDATION)
+    val = _scored_split(spark, folder, SP.VALIDATION)
     return M.binary_metrics(M.confusion_counts(val)).select("rows", "accuracy", "f1")
 
 

@@ -22,11 +22,14 @@ def strip_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '\\A{_WS}+|{_WS}+\\z', '', 'g')"
 
 
-def z_sql(expr: str) -> str:
+def z_sql(expr: str, max_tokens: int | None = 254) -> str:
     """Fixed-weight scam logit of a text expression (null text gives null)."""
+    tokens = f"regexp_extract_all(lower({expr}), '{_TOKEN}')"
+    if max_tokens is not None:
+        tokens = f"list_slice({tokens}, 1, {max_tokens})"
     return (
         f"CASE WHEN {expr} IS NULL THEN NULL ELSE -2.0 + coalesce((SELECT sum(w.weight) FROM "
-        f"(SELECT DISTINCT unnest(list_slice(regexp_extract_all(lower({expr}), '{_TOKEN}'), 1, 254)) AS tok) t "
+        f"(SELECT DISTINCT unnest({tokens}) AS tok) t "
         f"JOIN token_weights w ON w.token = t.tok), 0.0) END"
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scamsieve.functions import hashing as H
+from scamsieve.functions import text as TX
 from scamsieve.operators.corpus import DEFAULT_CAP, CorpusBuild, build_corpus
 from scamsieve.sources import labelled as LB
 from scamsieve.sources.csv import write_corpus_csv
@@ -90,23 +91,27 @@ def source_class_counts(build: CorpusBuild) -> DataFrame:
 
 
 def stage_row_counts(build: CorpusBuild) -> DataFrame:
-    """Rows surviving each stage: labelled, capped, cleaned, deduplicated."""
-    labelled = build.labelled
+    """Rows surviving each stage: labelled, capped, cleaned, deduplicated.
+
+    The last three come from one pass over the capped rows: deduplication leaves one row
+    for each distinct text.
+    """
+    labelled = build.labelled.select("label")
     if build.ingested.seeds is not None:
-        labelled = labelled.unionByName(build.ingested.seeds.select(*LB.LABELLED_COLUMNS))
-    parts = [
-        ("labelled", 1, labelled),
-        ("capped", 2, build.union),
-        ("cleaned", 3, build.cleaned),
-        ("deduplicated", 4, build.deduped),
-    ]
-    return LB.union_all(
-        [
-            df.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("stage"), F.lit(order).alias("stage_order"), "rows"
+        labelled = labelled.unionByName(build.ingested.seeds.select("label"))
+    kept = F.when(TX.long_enough("text"), F.col("text"))
+    later = build.union.select(TX.clean_text("text").alias("text")).agg(
+        F.count(F.lit(1)).alias("capped"), F.count(kept).alias("cleaned"), F.count_distinct(kept).alias("deduplicated")
+    )
+    return labelled.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("labelled").alias("stage"), F.lit(1).alias("stage_order"), "rows"
+    ).unionByName(
+        later.select(
+            F.expr(
+                "stack(3, 'capped', 2, capped, 'cleaned', 3, cleaned, 'deduplicated', 4, deduplicated)"
+                " as (stage, stage_order, rows)"
             )
-            for name, order, df in parts
-        ]
+        )
     )
 
 

@@ -62,6 +62,14 @@ def stream_channel_verdict_counts(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def stream_hourly_verdict_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Scam and legit verdicts per hour of sending and channel; what comes over three days late
+    counts apart, under hour null. Whole texts are scored."""
+    model = SC.load_fixed_model(spark, table_path(folder, "token_weights"))
+    out, ckpt = _dirs(spark, "stream_hours", folder)
+    return ST.count_hours_to_table(spark, _stream(spark, folder), model, out, ckpt)
+
+
 def stream_score_inbound_trained(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts of the saved trained model for every non-blank arriving message."""
     from scamsieve.plans.model_queries import trained_model_path

@@ -29,3 +29,12 @@ FROM ({_SCORED})"""
 STREAM_CHANNEL_VERDICT_COUNTS_SQL = f"""
 SELECT channel, CASE WHEN z > 0 THEN 'scam' ELSE 'legit' END AS label, count(*) AS rows
 FROM ({_SCORED}) GROUP BY ALL"""
+
+STREAM_HOURLY_VERDICT_COUNTS_SQL = f"""
+SELECT CASE WHEN arrived_at <= sent_at + INTERVAL 72 HOUR THEN date_trunc('hour', sent_at) END AS hour,
+  channel, CASE WHEN z > 0 THEN 'scam' ELSE 'legit' END AS label, count(*) AS rows
+FROM (
+  SELECT channel, sent_at, arrived_at, {z_sql('text', None)} AS z
+  FROM (SELECT channel, sent_at, arrived_at, {strip_sql('text')} AS text FROM inbound_messages)
+  WHERE length(text) > 0
+) GROUP BY ALL"""

@@ -7,13 +7,14 @@ Output sinks are append-only file tables with a checkpoint: a stopped query
 restarts where it left off, with no lost or repeated rows, and the final result
 does not depend on how input was cut into micro-batches.
 
-Running counts are the one stateful job: a grouped count whose small state (one
-row per channel and label) lives in the checkpointed state store.
+Counts are the stateful jobs: their small state (a row per channel and label, or also per
+hour for as long as it can grow) lives in the checkpointed state store.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,22 +152,74 @@ def count_verdicts_to_table(
     partitions at any input size; a restart keeps the number recorded in the
     checkpoint.
     """
-    scored = scored_stream(stream, model)
-    counts = scored.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("rows"))
+    counts = scored_stream(stream, model).groupBy(*group_cols).agg(F.count(F.lit(1)).alias("rows"))
+    _count_available(counts, "complete", _write_snapshot(output_path), checkpoint_path, state_partitions)
+    return latest_snapshot(spark, output_path)
+
+
+def _count_available(
+    counts: DataFrame, output_mode: str, write: Callable[[DataFrame, int], None], checkpoint_path: str, state_partitions: int
+) -> None:
+    """Run a grouped count over the input available, with its state in so many partitions."""
+    spark = counts.sparkSession
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
         query = (
-            counts.writeStream.outputMode("complete")
+            counts.writeStream.outputMode(output_mode)
             .option("checkpointLocation", checkpoint_path)
-            .foreachBatch(_write_snapshot(output_path))
+            .foreachBatch(write)
             .trigger(availableNow=True)
             .start()
         )
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
-    return latest_snapshot(spark, output_path)
+
+
+HOURLY_COUNTS = "arrival timestamp, hour timestamp, channel string, label string, rows bigint"
+
+
+def _append(output_path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(output_path)
+
+    return write
+
+
+def count_hours_to_table(
+    spark: SparkSession,
+    stream: DataFrame,
+    model,
+    output_path: str,
+    checkpoint_path: str,
+    late_after: str = "72 hours",
+    state_partitions: int = 8,
+) -> DataFrame:
+    """Scored deliveries per UTC hour of sending, channel and label.
+
+    Deliveries that arrive more than ``late_after`` after they were sent, or have no sending
+    time, count under hour null. State is kept by hour of arrival, and the watermark closes
+    such an hour, with all hours of sending in it, once later deliveries arrive; a sending
+    time in the future closes nothing. Each micro-batch appends the counts that it changed.
+    Counts only grow, so the largest of a group is its current one, also after a replay.
+    """
+    seconds = F.unix_seconds("sent_at")
+    in_time = F.col("arrived_at") <= F.col("sent_at") + F.expr(f"interval {late_after}")
+    counts = (
+        scored_stream(stream, model)
+        .withColumn("hour", F.when(in_time, F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))))
+        .withWatermark("arrived_at", "0 seconds")
+        .groupBy(F.window("arrived_at", "1 hour"), "hour", "channel", "label")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.col("window.start").alias("arrival"), "hour", "channel", "label", "rows")
+    )
+    spark.createDataFrame([], HOURLY_COUNTS).write.mode("append").parquet(output_path)
+    _count_available(counts, "update", _append(output_path), checkpoint_path, state_partitions)
+    current = spark.read.schema(HOURLY_COUNTS).parquet(output_path).groupBy("arrival", "hour", "channel", "label").agg(
+        F.max("rows").alias("rows")
+    )
+    return current.groupBy("hour", "channel", "label").agg(F.sum("rows").alias("rows"))
 
 
 def merge_stream_into_verdicts(
@@ -179,8 +232,8 @@ def merge_stream_into_verdicts(
     """Upsert every micro-batch of deliveries into the keyed verdict table.
 
     Each batch is merged with :func:`scamsieve.operators.verdicts.merge_verdicts`,
-    which is idempotent: a batch replayed after a failure writes a version with the
-    same rows. Returns the table's latest version once the available input is done.
+    which is idempotent: a batch replayed after a failure changes nothing that readers see.
+    Returns the table's current rows once the available input is done.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:

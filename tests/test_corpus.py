@@ -38,8 +38,8 @@ def test_smallest_per_group_matches_brute_force(spark, k):
     rng = random.Random(k)
     data = [(rng.choice(["a", "b", "c", None]), i, md5(str(rng.randint(0, 300)))) for i in range(1500)]
     df = spark.createDataFrame(data, "g string, id long, key string").repartition(7)
-    # a tiny candidate limit forces the second refinement level
-    got = smallest_per_group(df, ["g"], "key", ["id"], k, max_candidates=3)
+    # one digit leaves many rows in the bucket where the result ends
+    got = smallest_per_group(df, ["g"], "key", ["id"], k, digits=1)
     got_ids = sorted(r["id"] for r in got.collect())
     want = []
     for g in {d[0] for d in data}:
@@ -167,13 +167,13 @@ def test_csv_source_with_its_own_spec(spark, scratch):
 @given(
     st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 40)), min_size=1, max_size=120),
     st.integers(1, 60),
-    st.integers(1, 50),
+    st.integers(1, 4),
 )
-def test_smallest_per_group_property(spark, rows, k, max_candidates):
+def test_smallest_per_group_property(spark, rows, k, digits):
     # Repeated keys (many rows with one digest) exercise the tie-break on the id.
     data = [(g, i, md5(str(v))) for i, (g, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "g string, id long, key string")
-    kept = smallest_per_group(df, ["g"], "key", ["id"], k, max_candidates=max_candidates)
+    kept = smallest_per_group(df, ["g"], "key", ["id"], k, digits=digits)
     got = sorted(r["id"] for r in kept.collect())
     want = []
     for g in {d[0] for d in data}:

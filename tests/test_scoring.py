@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import regex
 from pyspark.sql import functions as F
 
@@ -95,7 +97,10 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     model = TokenWeightModel(tuple(WEIGHTS.items()))
     one = V.merge_verdicts(spark, f"{scratch}/a", _deliveries(spark, rows), model)
     V.merge_verdicts(spark, f"{scratch}/b", _deliveries(spark, rows[2:]), model)
+    before = set(Path(f"{scratch}/b").glob("*.parquet"))
     V.merge_verdicts(spark, f"{scratch}/b", _deliveries(spark, rows[:2]), model)
+    later = set(Path(f"{scratch}/b").glob("*.parquet")) - before
+    assert [r["msg_id"] for r in spark.read.parquet(*map(str, later)).collect()] == [1]  # its own batch alone
     two = V.merge_verdicts(spark, f"{scratch}/b", _deliveries(spark, rows[:2]), model)
     a = sorted(tuple(r) for r in one.collect())
     b = sorted(tuple(r) for r in two.collect())
@@ -103,7 +108,10 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     first = [r for r in one.collect() if r["msg_id"] == 1][0]
     assert first["text"].endswith("(resent)")
     assert first["first_arrived_at"] == t0 and first["last_arrived_at"] == t0 + dt.timedelta(hours=2)
-    assert V.current_version(spark, f"{scratch}/b") == 2
+    compact = V.compact_verdicts(spark, f"{scratch}/b", f"{scratch}/c")
+    assert compact.count() == 3 and spark.read.parquet(f"{scratch}/b").count() == 4
+    again = V.merge_verdicts(spark, f"{scratch}/c", _deliveries(spark, rows), model)
+    assert sorted(tuple(r) for r in again.collect()) == a
 
 
 def test_quantiles_pick_observed_values(spark):
@@ -121,16 +129,3 @@ def test_repeated_tokens_in_weight_table_are_rejected(spark):
     table = spark.createDataFrame([("claim", 3.0), ("claim", 1.0)], "token string, weight double")
     with pytest.raises(ValueError, match="claim"):
         TokenWeightModel.from_table(table)
-
-
-def test_merge_skips_an_uncommitted_version(spark, scratch):
-    import datetime as dt
-    from pathlib import Path
-
-    t0 = dt.datetime(2026, 3, 1)
-    model = TokenWeightModel(tuple(WEIGHTS.items()))
-    V.merge_verdicts(spark, f"{scratch}/t", _deliveries(spark, [(1, "sms", None, "claim!", t0, t0)]), model)
-    Path(f"{scratch}/t/version=00000001").mkdir()  # a merge that died before committing
-    out = V.merge_verdicts(spark, f"{scratch}/t", _deliveries(spark, [(2, "sms", None, "hi there", t0, t0)]), model)
-    assert V.current_version(spark, f"{scratch}/t") == 2
-    assert sorted(r["msg_id"] for r in out.collect()) == [1, 2]

@@ -86,8 +86,31 @@ def test_streamed_merge_equals_one_batch_merge(spark, scratch):
     _land(spark, inbox, "part2", part2)
     stream = ST.read_message_stream(spark, str(inbox), file_glob="part*.parquet", max_files_per_trigger=1)
     streamed = ST.merge_stream_into_verdicts(spark, stream, model, f"{scratch}/verdicts", f"{scratch}/ckpt")
-    assert V.current_version(spark, f"{scratch}/verdicts") == 1  # one version per file
+    assert spark.read.parquet(f"{scratch}/verdicts").count() == 4  # the latest of each message of each file
     whole = V.merge_verdicts(
         spark, f"{scratch}/once", spark.createDataFrame(part1 + part2, schemas.INBOUND_MESSAGES), model
     )
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_hourly_counts_keep_late_deliveries_apart_and_survive_a_restart(spark, scratch):
+    import datetime as dt
+
+    sent = dt.datetime(2026, 3, 2, 9, 30)
+    hour, later = sent.replace(minute=0), lambda h: sent + dt.timedelta(hours=h)
+    # Made-up deliveries for the test: in time, at the limit, too late, without a sending time, sent in the future.
+    part1 = [(1, "sms", None, "claim prize!", sent, sent), (2, "sms", None, "claim prize!", sent, later(1)),
+             (3, "sms", None, "hi there", later(5000), later(2)), (4, "sms", None, "  ", sent, later(2))]
+    part2 = [(5, "sms", None, "claim prize!", sent, later(72)), (1, "sms", None, "claim prize!", sent, later(73)),
+             (6, "sms", None, "hi there", None, later(73))]
+    inbox = Path(scratch) / "inbox"
+    inbox.mkdir()
+    model = TokenWeightModel(WEIGHTS)
+    for name, rows in (("part1", part1), ("part2", part2)):
+        _land(spark, inbox, name, rows)
+        stream = ST.read_message_stream(spark, str(inbox), file_glob="part*.parquet")
+        got = ST.count_hours_to_table(spark, stream, model, f"{scratch}/hours", f"{scratch}/ckpt")
+    future = later(5000).replace(minute=0)
+    assert set(map(tuple, got.collect())) == {
+        (hour, "sms", "scam", 3), (future, "sms", "legit", 1), (None, "sms", "scam", 1), (None, "sms", "legit", 1)
+    }
