@@ -26,6 +26,10 @@ CONTROL_CHARS = "".join(chr(c) for c in [*range(0x00, 0x09), 0x0B, 0x0C, *range(
 # category except separators (Z) and control/format/unassigned (C).
 TOKEN_PATTERN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\p{Z}\p{C}]"
 
+# What follows the start of a link, up to the end of its host; a match takes the start alone,
+# so that a link within a link is found too.
+LINK_PATTERN = rf"(?i)https?://(?=([^/\\?#{WHITESPACE_CHARS}]*))"
+
 # Two of the model's 256 positions hold special tokens.
 DEFAULT_MAX_TOKENS = 254
 DEFAULT_MAX_CHARS = 512
@@ -93,3 +97,15 @@ def excerpt(text: Column | str, max_chars: int = 100, marker: str = "...") -> Co
         F.substring(t, 1, max_chars),
         F.when(F.length(t) > max_chars, F.lit(marker)).otherwise(F.lit("")),
     )
+
+
+def link_hosts(text: Column | str) -> Column:
+    """Distinct lower-case hosts of the http and https links in a text, without user names,
+    ports and trailing dots. Null text gives null."""
+
+    def host(authority: Column) -> Column:
+        named = F.regexp_replace(authority, "(?s)^.*@", "")
+        return F.rtrim(F.lower(F.regexp_extract(named, r"^[\p{L}\p{N}._-]+", 0)), F.lit("."))
+
+    found = F.transform(F.regexp_extract_all(_col(text), F.lit(LINK_PATTERN), F.lit(1)), host)
+    return F.array_distinct(F.filter(found, lambda h: h != ""))

@@ -48,6 +48,13 @@ INBOUND_MESSAGES = T.StructType([
     T.StructField("arrived_at", T.TimestampType()),
 ])
 
+INBOUND_REVIEWS = T.StructType([
+    T.StructField("review_id", T.LongType()),
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("reviewed_at", T.TimestampType()),
+])
+
 ROUND_LOGITS = T.StructType([
     T.StructField("example_id", T.LongType()),
     T.StructField("round", T.IntegerType()),
@@ -94,6 +101,7 @@ BY_TABLE = {
     "seed_examples": SEED_EXAMPLES,
     "token_weights": TOKEN_WEIGHTS,
     "inbound_messages": INBOUND_MESSAGES,
+    "inbound_reviews": INBOUND_REVIEWS,
     "round_logits": ROUND_LOGITS,
     "documents": DOCUMENTS,
     "labels": DOCUMENT_LABELS,
