@@ -45,6 +45,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return str(data_root() / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return str(data_root() / "sf0.01")

@@ -48,7 +48,8 @@ def test_latest_usable_review_counts(spark):
     reviews = spark.createDataFrame(
         [(7, 1, "legit", T0), (8, 1, "scam", T0), (9, 1, "Scam", T0 + HOUR), (5, 2, "legit", T0 + HOUR), (6, 2, "scam", T0),
          (1, 3, "scam", T0), (2, 4, None, T0), (3, 99, "scam", T0)], schemas.INBOUND_REVIEWS)
-    assert set(map(tuple, MQ.reviewed_messages(inbound, reviews).collect())) == {("sms", "last", 1), ("url", "other", 0)}
+    assert set(map(tuple, MQ.reviewed_messages(inbound, reviews).collect())) == {
+        ("sms", "last", 1, T0, 8), ("url", "other", 0, T0 + HOUR, 5)}
 
 
 def test_live_quality(spark, sf001):
