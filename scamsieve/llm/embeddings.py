@@ -1,7 +1,7 @@
 """Embedding near-duplicates, found with spherical-cap filters.
 
-A filter is a direction; a vector passes those with which its cosine is at least
-:data:`CAP`. The directions form a product code: each joins one code word for either half of
+A filter is a direction; a vector passes those with which its cosine reaches a limit that
+depends on the length of the vectors and on how near a pair has to be. The directions form a product code: each joins one code word for either half of
 the (rotated) vector, so that the directions a vector passes are listed from the sums of two
 short lists of scores. Vectors that pass a common filter are compared exactly, and chains of
 near ones make up groups. The links of a vector are then counted within its group. Vectors
@@ -24,8 +24,10 @@ from scamsieve.llm.components import smallest_reachable, whole_groups
 from scamsieve.llm.tables import stored
 
 SIMILARITY = 0.9
-CAP = 0.39
 CODE_WORDS = 256
+# Share of the pairs just at the similarity asked for that pass a common filter.
+RECALL = 0.95
+TRIAL_PAIRS = 1000
 CHUNK = 2048
 SEED = 42
 
@@ -40,17 +42,40 @@ def product_code(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rotation, first, second
 
 
-def passed_filters(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of unit vectors, and the filters that they pass."""
+@lru_cache(maxsize=16)
+def filter_limit(size: int, similarity: float) -> float:
+    """The cosine from which on a vector of ``size`` components passes a filter.
+
+    Cosines with a random direction shrink as vectors get longer, so the limit is read off
+    random pairs that are just near enough: RECALL of them reach it in a common filter.
+    """
+    _, first, second = product_code(size)
+    draw = np.random.default_rng(SEED + 1)
+    unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
+    a, other = unit(draw.standard_normal((TRIAL_PAIRS, size))), draw.standard_normal((TRIAL_PAIRS, size))
+    across = unit(other - (other * a).sum(axis=1, keepdims=True) * a)
+    b = unit(similarity * a + np.sqrt(max(0.0, 1 - similarity**2)) * across)
+    half = first.shape[1]
+    scores = [(x[:, :half] @ first.T, x[:, half:] @ second.T) for x in (a, b)]
+    common = [
+        np.minimum(one_a[:, None] + two_a, one_b[:, None] + two_b).max()
+        for one_a, two_a, one_b, two_b in zip(*scores[0], *scores[1])
+    ]
+    return float(np.quantile(common, 1 - RECALL))
+
+
+def passed_filters(vectors: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of unit vectors, in order, and the filters that they pass."""
     rotation, first, second = product_code(vectors.shape[1])
+    limit = filter_limit(vectors.shape[1], similarity)
     turned = vectors @ rotation
     one, two = turned[:, : first.shape[1]] @ first.T, turned[:, first.shape[1] :] @ second.T
     by_score = np.argsort(-two, axis=1)
     falling = np.take_along_axis(two, by_score, axis=1)
     rows, filters = [], []
     for row, (own, best) in enumerate(zip(one, falling)):
-        # Of the second half's words, best first, as many as still reach CAP with each word of the first.
-        counts = np.searchsorted(-best, own - CAP, side="right")
+        # Of the second half's words, best first, as many as still reach the limit with each word of the first.
+        counts = np.searchsorted(-best, own - limit, side="right")
         words = np.repeat(np.arange(CODE_WORDS), counts)
         order = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
         filters.append(words * CODE_WORDS + by_score[row, order])
@@ -105,7 +130,7 @@ def near_links(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
                 sizes = np.array([len(v.as_py()) for v in part["vector"]])
                 for size in np.unique(sizes):  # vectors of unlike size have no cosine
                     same = part.filter(pa.array(sizes == size))
-                    rows, filters = passed_filters(unit_vectors(same["vector"].to_pylist()))
+                    rows, filters = passed_filters(unit_vectors(same["vector"].to_pylist()), similarity)
                     chosen = same.take(pa.array(rows))
                     keys = pa.array(filters + size // 8 * CODE_WORDS**2)
                     yield pa.RecordBatch.from_arrays([keys, chosen["id"], chosen["vector"]], ["filter", "id", "vector"])
@@ -209,8 +234,9 @@ def near_duplicates(embeddings: DataFrame, similarity: float = SIMILARITY) -> Da
     null, empty or zero, or holds null or non-finite numbers, links with nothing, and neither do
     vectors of unlike length. Other columns are left out, whatever their names.
 
-    A pair can be missed where no filter takes both vectors: about one in ten at the limit of
-    0.9, and fewer the closer they are. Within a group every link counts.
+    A pair can be missed where no filter takes both vectors: about one in twenty just at
+    ``similarity``, whatever the length of the vectors, and fewer the closer they are. Within
+    a group every link counts.
     """
     rows = stored(pack(embeddings), "vectors")
     distinct = stored(rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")), "distinct")

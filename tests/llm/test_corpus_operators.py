@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 import corpus_pipeline
@@ -100,6 +101,26 @@ def test_links_beyond_the_core_are_counted(spark):
     assert got == dict(enumerate(((vectors @ vectors.T >= 0.9).sum(axis=1) - 1).tolist()))
 
 
+def links_and_near_pairs(vectors, spark, **how):
+    """The links found, and all near pairs by brute force."""
+    rows = [(i, v.tobytes()) for i, v in enumerate(vectors)]
+    links = {tuple(sorted(r)) for r in embeddings.near_links(spark.createDataFrame(rows, "id long, vector binary"), **how).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = set(zip(*(x.tolist() for x in np.nonzero(np.triu(unit @ unit.T >= 0.9, 1)))))
+    return links, near
+
+
+@pytest.mark.parametrize("size", [64, 384, 768])
+def test_near_vectors_of_any_length_are_found(spark, size):
+    draw = np.random.default_rng(size)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    a = unit(draw.standard_normal((400, size)))
+    across = draw.standard_normal((400, size))
+    across = unit(across - (across * a).sum(axis=1, keepdims=True) * a)
+    links, near = links_and_near_pairs(np.concatenate([a, 0.901 * a + np.sqrt(1 - 0.901**2) * across]), spark)
+    assert len(near) == 400 and links <= near and len(links) >= 0.9 * len(near)
+
+
 def test_mix(spark):
     rows = made_up_docs(160)
     got = mixing.mix(spark.createDataFrame(rows, DOCS)).collect()
