@@ -29,6 +29,9 @@ CODE_WORDS = 256
 RECALL = 0.95
 TRIAL_PAIRS = 1000
 CHUNK = 2048
+# Vectors of one filter that a single task compares, and how many stand for a larger crowd.
+CROWD = 2 * CHUNK
+SAMPLE = 256
 SEED = 42
 
 
@@ -120,8 +123,8 @@ def pack(embeddings: DataFrame) -> DataFrame:
     return embeddings.select("vec_id", packed(F.col("embedding").cast("array<double>")).alias("vector"))
 
 
-def near_links(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) between near rows of ``vectors`` (id, vector) that pass a common filter."""
+def with_filters(vectors: DataFrame, similarity: float) -> DataFrame:
+    """``vectors`` (id, vector) with the list of filters that each passes."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,12 +134,18 @@ def near_links(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
                 for size in np.unique(sizes):  # vectors of unlike size have no cosine
                     same = part.filter(pa.array(sizes == size))
                     rows, filters = passed_filters(unit_vectors(same["vector"].to_pylist()), similarity)
-                    chosen = same.take(pa.array(rows))
-                    keys = pa.array(filters + size // 8 * CODE_WORDS**2)
-                    yield pa.RecordBatch.from_arrays([keys, chosen["id"], chosen["vector"]], ["filter", "id", "vector"])
+                    ends = np.searchsorted(rows, np.arange(same.num_rows + 1)).astype(np.int32)
+                    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(filters + size // 8 * CODE_WORDS**2))
+                    yield pa.RecordBatch.from_arrays([same["id"], same["vector"], lists], ["id", "vector", "filters"])
+
+    return vectors.mapInArrow(spread, "id bigint, vector binary, filters array<bigint>")
+
+
+def link_groups(rows: DataFrame, keys: list[str], similarity: float) -> DataFrame:
+    """Links (a, b) that connect the near ones among ``rows`` (``keys``, id, vector) of equal keys."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, ids, packed), bounds in whole_groups(batches, 1):
+        for (*_, ids, packed), bounds in whole_groups(batches, len(keys)):
             links = []
             for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 if end - start > 1:
@@ -145,9 +154,93 @@ def near_links(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             a, b = np.array(links, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    n = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    passed = vectors.mapInArrow(spread, "filter bigint, id bigint, vector binary")
-    return passed.repartition(n, "filter").sortWithinPartitions("filter").mapInArrow(link, "a bigint, b bigint").distinct()
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.select(*keys, "id", "vector").repartition(n, *keys).sortWithinPartitions(*keys)
+    return dealt.mapInArrow(link, "a bigint, b bigint")
+
+
+def link_crowds(crowds: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) within filters that too many vectors pass for one task.
+
+    ``crowds`` has filter, id, vector and n, the filter's number of vectors. The largest linked
+    group in a sample of a filter's vectors stands for it: whatever is near one of that group
+    is linked to it and needs no comparison with the others that are. Only the rest is
+    compared with all of the filter's vectors, in blocks of about CHUNK by CHUNK.
+    """
+
+    def largest_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (filters, ids, packed), bounds in whole_groups(batches, 1):
+            chosen = [np.empty(0, np.int64)]
+            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                label = np.arange(end - start)
+                for i, j in near_pairs(unit_vectors(packed[start:end].tolist()), similarity):
+                    label[j] = label[i]  # pairs come from the first of a group outwards
+                chosen.append(start + np.flatnonzero(label == np.bincount(label).argmax()))
+            at = np.concatenate(chosen)
+            yield pa.RecordBatch.from_arrays([pa.array(filters[at]), pa.array(ids[at]), pa.array(packed[at], pa.binary())], ["filter", "id", "vector"])
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (filters, _, stands, ids, packed), bounds in whole_groups(batches, 2):
+            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                here = np.arange(start, end)
+                group, others = here[stands[here]], here[~stands[here]]
+                if not len(others):
+                    continue
+                centre = unit_vectors(packed[group].tolist())
+                scores = unit_vectors(packed[others].tolist()) @ centre.T
+                near = scores.max(axis=1) >= similarity
+                pairs = np.array(list(near_pairs(centre, similarity)), np.int64).reshape(-1, 2)
+                a = np.concatenate([ids[group[pairs[:, 0]]], ids[others]])
+                b = np.concatenate([ids[group[pairs[:, 1]]], ids[group[scores.argmax(axis=1)]]])
+                far = np.append(np.zeros(len(pairs), bool), ~near)
+                vectors = [None] * len(pairs) + [None if ok else v for ok, v in zip(near, packed[others])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(a), filters[start])), pa.array(a), pa.array(b, mask=far), pa.array(vectors, pa.binary())],
+                    ["filter", "a", "b", "vector"],
+                )
+
+    n = int(crowds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = lambda n: F.ceil(F.col(n) / CHUNK)
+    block = lambda n: F.pmod(F.xxhash64("id"), blocks(n))
+    count_to = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), blocks(n) - 1))
+    sample = crowds.where(F.pmod(F.xxhash64("filter", "id"), F.col("n")) < SAMPLE).select("filter", "id", "vector")
+    standing = stored(
+        sample.repartition(n, "filter").sortWithinPartitions("filter").mapInArrow(largest_group, "filter bigint, id bigint, vector binary"), "standing"
+    )
+    sizes = crowds.select("filter", "n").distinct()
+    columns = ["filter", "j", "stands", "id", "vector"]
+    faced = (
+        standing.join(sizes, "filter").withColumns({"j": count_to("n"), "stands": F.lit(True)}).select(columns)
+        .union(crowds.withColumns({"j": block("n"), "stands": F.lit(False)}).select(columns))
+    )
+    settled = stored(
+        faced.repartition(n, "filter", "j").sortWithinPartitions("filter", "j").mapInArrow(settle, "filter bigint, a bigint, b bigint, vector binary"), "settled"
+    )
+    rest = settled.where("b is null").select("filter", F.col("a").alias("id"), "vector")
+    facing = crowds.join(F.broadcast(rest.groupBy("filter").agg(F.count("*").alias("n_rest"))), "filter")
+    keys = ["filter", "i", "j"]
+    pairs = (
+        rest.join(F.broadcast(facing.select("filter", "n", "n_rest").distinct()), "filter")
+        .withColumns({"i": block("n_rest"), "j": count_to("n")}).select(*keys, "id", "vector")
+        .union(facing.withColumns({"j": block("n"), "i": count_to("n_rest")}).select(*keys, "id", "vector"))
+    )
+    return settled.where("b is not null").select("a", "b").union(link_groups(pairs, keys, similarity)).where("a != b")
+
+
+def near_links(vectors: DataFrame, similarity: float = SIMILARITY, crowd: int = CROWD) -> DataFrame:
+    """Links (a, b) that connect the near rows of ``vectors`` (id, vector) that pass a common filter.
+
+    A filter that more than ``crowd`` vectors pass is dealt out over many tasks.
+    """
+    listed = stored(with_filters(vectors, similarity), "filters")
+    each = listed.select("id", "vector", F.explode("filters").alias("filter"))
+    # At most CODE_WORDS squared rows for each length of vectors.
+    sizes = stored(each.groupBy("filter").agg(F.count("*").alias("n")).where("n > 1"), "filter_sizes")
+    sized = each.join(F.broadcast(sizes), "filter")
+    links = link_groups(sized.where(F.col("n") <= crowd), ["filter"], similarity)
+    if not sizes.where(F.col("n") > crowd).isEmpty():
+        links = links.union(link_crowds(sized.where(F.col("n") > crowd), similarity))
+    return links.distinct()
 
 
 def group_centres(members: DataFrame) -> DataFrame:
@@ -174,6 +267,8 @@ def count_links(members: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
     All vectors within half a link's angle of the centre link to each other. Only the fringe
     beyond is compared, with all members of its component, in blocks of about CHUNK by CHUNK.
+    Centres and totals are written before they are joined, as Spark splits a large component
+    over several tasks only where both sides of a join come straight from a shuffle.
     """
     half_angle = float(np.cos(np.arccos(similarity) / 2)) + 1e-9
 
@@ -186,13 +281,13 @@ def count_links(members: DataFrame, similarity: float = SIMILARITY) -> DataFrame
             out += ((own * centre).sum(axis=1) >= half_angle * np.linalg.norm(centre, axis=1)).tolist()
         return pa.array(out, pa.bool_())
 
-    placed = members.join(group_centres(members), "component").select("component", "id", "vector", "n", in_core("vector", "centre").alias("core"))
+    placed = members.join(stored(group_centres(members), "centres"), "component").select("component", "id", "vector", "n", in_core("vector", "centre").alias("core"))
     placed = stored(placed, "members")
-    totals = placed.groupBy("component").agg(
+    totals = stored(placed.groupBy("component").agg(
         F.sum(F.when(F.col("core"), F.col("n"))).alias("core_n"),
         F.ceil(F.count("*") / CHUNK).alias("blocks"),
         F.ceil(F.count(F.when(~F.col("core"), 1)) / CHUNK).alias("fringe_blocks"),
-    )
+    ), "totals")
     sized = placed.join(totals, "component")
     block = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
     count_to = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))

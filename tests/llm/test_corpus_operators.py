@@ -121,6 +121,30 @@ def test_near_vectors_of_any_length_are_found(spark, size):
     assert len(near) == 400 and links <= near and len(links) >= 0.9 * len(near)
 
 
+def test_a_crowd_in_one_filter_is_linked_in_blocks(spark):
+    draw = np.random.default_rng(7)
+    centres = draw.standard_normal((2, 32))
+    crowd = np.repeat(centres, [1500, 500], 0) + 0.28 * draw.standard_normal((2000, 32))
+    vectors = np.concatenate([crowd, draw.standard_normal((200, 32))])
+    plain, near = links_and_near_pairs(vectors, spark, crowd=len(vectors))
+    dealt, _ = links_and_near_pairs(vectors, spark, crowd=400)
+    assert dealt <= near and dealt != plain and groups_of(dealt, len(vectors)) == groups_of(plain, len(vectors))
+
+
+def groups_of(links, n):
+    label = list(range(n))
+
+    def first(i):
+        while label[i] != i:
+            label[i] = i = label[label[i]]
+        return i
+
+    for a, b in links:
+        a, b = sorted((first(a), first(b)))
+        label[b] = a
+    return [first(i) for i in range(n)]
+
+
 def test_mix(spark):
     rows = made_up_docs(160)
     got = mixing.mix(spark.createDataFrame(rows, DOCS)).collect()
