@@ -38,7 +38,6 @@ NAME_WEIGHTS = {
     "token": 0.9, "apikey": 1.0, "accesskey": 1.0, "privatekey": 1.0, "signingkey": 1.0,
     "credential": 0.9, "credentials": 0.9, "auth": 0.7,
 }
-NAME_STEMS = ("passw", "passphrase", "pwd", "secret", "token", "key", "credential", "auth")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 PLACEHOLDER = re.compile(r"(?i)\$\{|\{\{|<|%\(|x{4,}|\*{3,}|change.?me|example|placeholder|your.?")
 
@@ -63,6 +62,16 @@ def name_weight(name: str) -> float:
     return max((NAME_WEIGHTS.get(part, 0.0) for part in parts + pairs), default=0.0)
 
 
+def may_name_secret(lowered: str) -> bool:
+    """Whether a name with a weight can stand in a text, given in lower case.
+
+    Signs between the parts of a name are left out, as :func:`name_weight` joins the parts.
+    """
+    for sign in "_-.$":
+        lowered = lowered.replace(sign, "")
+    return any(word in lowered for word in NAME_WEIGHTS)
+
+
 def literal_strength(value: str) -> float:
     """0 to 1: how much information a literal holds, 32 bits or more counting as 1."""
     if len(value) < 6 or PLACEHOLDER.search(value):
@@ -111,7 +120,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, float]]:
     lowered = text.lower()
     if any(word in lowered for word in ASSIGN_WORDS):
         found += [("assign", *m.span(), 1.0) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
-    if any(stem in lowered for stem in NAME_STEMS):
+    if may_name_secret(lowered):
         found += [("literal", *place) for place in assigned_literals(text)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
