@@ -40,6 +40,8 @@ NAME_WEIGHTS = {
 }
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 PLACEHOLDER = re.compile(r"(?i)\$\{|\{\{|<|%\(|x{4,}|\*{3,}|change.?me|example|placeholder|your.?")
+# No less than the longest text that PLACEHOLDER needs, and a count beyond which a value is strong anyway.
+EDGE, MOST = 12, 1 << 40
 
 TARGET = re.compile(
     r"""(?<![\w$.-])([A-Za-z_$][\w$.-]*+)["']?[ \t]*+(?::=|=>|[:=])(?!=)[ \t]*+""", re.ASCII
@@ -72,42 +74,77 @@ def may_name_secret(lowered: str) -> bool:
     return any(word in lowered for word in NAME_WEIGHTS)
 
 
-def literal_strength(value: str) -> float:
-    """0 to 1: how much information a literal holds, 32 bits or more counting as 1."""
-    if len(value) < 6 or PLACEHOLDER.search(value):
-        return 0.0
-    n = len(value)
-    bits = -sum(c * math.log2(c / n) for c in Counter(value).values())
-    return min(1.0, bits / 32)
+class Joined:
+    """A value joined from literals and earlier values, each kept as one part.
+
+    A value can double with every line (``a = a + a``), so its text is never built: its
+    strength follows from the counts of its characters, and from its ends where parts meet.
+    """
+
+    __slots__ = ("parts", "counts", "start", "end", "placeholder", "score")
+
+    def __init__(self):
+        self.parts: list[tuple[int, int] | Joined] = []
+        self.counts: dict[str, int] = {}
+        self.start = self.end = ""
+        self.placeholder, self.score = False, 0.0
+
+    def add_literal(self, word: str, place: tuple[int, int]) -> None:
+        self._add(place, Counter(word), word[:EDGE], word[-EDGE:], bool(PLACEHOLDER.search(word)))
+
+    def add_value(self, other: Joined) -> None:
+        self._add(other, other.counts, other.start, other.end, other.placeholder)
+
+    def _add(self, part: tuple[int, int] | Joined, counts: dict[str, int], start: str, end: str, placeholder: bool) -> None:
+        self.placeholder = self.placeholder or placeholder or bool(self.parts and PLACEHOLDER.search(self.end + start))
+        self.parts.append(part)
+        for letter, n in counts.items():
+            self.counts[letter] = min(self.counts.get(letter, 0) + n, MOST)
+        self.start, self.end = (self.start + start)[:EDGE], (self.end + end)[-EDGE:]
+
+    def strength(self) -> float:
+        """0 to 1: how much information the value holds, 32 bits or more counting as 1."""
+        n = sum(self.counts.values())
+        if n < 6 or self.placeholder:
+            return 0.0
+        return min(1.0, -sum(c * math.log2(c / n) for c in self.counts.values()) / 32)
+
+    def report(self, score: float, found: dict[tuple[int, int], float]) -> None:
+        """Give each literal of the value at least ``score``; parts that have it are passed over."""
+        left: list[tuple[int, int] | Joined] = [self]
+        while left:
+            part = left.pop()
+            if isinstance(part, tuple):
+                found[part] = max(score, found.get(part, 0.0))
+            elif part.score < score:
+                part.score = score
+                left += part.parts
 
 
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     """(start, end, score) of each literal that reaches a sensitive name in ``text``."""
-    constants: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
+    constants: dict[str, Joined] = {}
     found: dict[tuple[int, int], float] = {}
     for target in TARGET.finditer(text):
-        value, places, at = "", (), target.end()
+        value, at = Joined(), target.end()
         while term := TERM.match(text, at):
             group = term.lastindex or 3
             word = term[group]
-            if group < 3:
-                value, places = value + word, (*places, term.span(group))
-            elif word in constants:
-                value, places = value + constants[word][0], (*places, *constants[word][1])
-            elif not (NAME.fullmatch(word) and JOIN.match(text, term.end())):
-                value, places = value + word, (*places, term.span(group))
+            if group == 3 and word in constants:
+                value.add_value(constants[word])
+            elif group < 3 or not (NAME.fullmatch(word) and JOIN.match(text, term.end())):
+                value.add_literal(word, term.span(group))
             join = JOIN.match(text, term.end())
-            if not join or len(places) > 16:
+            if not join:
                 break
             at = join.end()
-        if not places:
+        if not value.parts:
             continue
-        constants[target[1]] = value, places
+        constants[target[1]] = value
         weight = name_weight(target[1])
-        score = weight and weight * literal_strength(value)
+        score = weight and weight * value.strength()
         if score >= MIN_SCORE:
-            for place in places:
-                found[place] = max(score, found.get(place, 0.0))
+            value.report(score, found)
     return [(start, end, score) for (start, end), score in found.items()]
 
 
