@@ -23,7 +23,7 @@ from scamsieve.llm import tables
 
 PRIME = np.uint64((1 << 31) - 1)
 BASES = (911382323, 972663749)
-WINDOW = 24
+WINDOW = 8
 SKETCH = 64
 
 
@@ -89,11 +89,17 @@ class Fingerprint(NamedTuple):
 
 
 def fingerprint(text: PrefixHashes) -> Fingerprint:
-    """Equal texts have equal fingerprints; a text shorter than a window has one window."""
-    length = min(WINDOW, text.size)
-    if not length:
+    """Equal texts have equal fingerprints.
+
+    In a text shorter than two windows its starts of less than a window count as well, so that
+    it has something in common with a copy of which only a few characters are left.
+    """
+    if not text.size:
         return Fingerprint(0, 0, np.empty(0, np.uint64))
-    hashes = text.spans(0, text.size - length + 1, length)
+    hashes = text.spans(0, text.size - WINDOW + 1, WINDOW) if text.size >= WINDOW else np.empty(0, np.uint64)
+    if text.size < 2 * WINDOW:
+        starts = [text.span(0, length) for length in range(1, min(WINDOW - 1, text.size) + 1)]
+        hashes = np.append(hashes, np.array(starts, np.uint64))
     for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):  # so that their order is as good as random
         hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(factor)
     hashes >>= np.uint64(32)

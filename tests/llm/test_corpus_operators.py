@@ -176,6 +176,16 @@ def test_fingerprints(spark):
     assert fingerprints.compare_with_edits(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_short_texts_are_like_their_edited_copies():
+    text, other = "abcdefghijklmnopqrstuvwxyz0123456789ABCD", "#" * 40
+    of = lambda x: fingerprints.fingerprint(fingerprints.PrefixHashes(x))
+    for n in range(1, len(text) + 1):
+        own, kept = text[:n], n - n // 3
+        assert 0 < fingerprints.likeness(of(own), of(own[:kept] + other[: n - kept])), n
+        assert 0 < fingerprints.likeness(of(own), of(own[:kept])), n
+        assert fingerprints.likeness(of(own), of(other[:n])) == 0, n
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
