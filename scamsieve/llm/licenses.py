@@ -79,7 +79,8 @@ CITATIONS = [
 ]
 PHRASE_SCORE = 0.7
 # Every rule and phrase needs one of these.
-ANY = r"(?i)licen[cs]|creative.{1,9}commons|cc[\x00-/:-@\[-`{-\x7F]+by|no.{1,9}attribution|clause|under|or.{1,9}later"
+GAP = r"[\x00-/:-@\[-`{-\x7F]+"
+ANY = f"(?i)licen[cs]|creative{GAP}commons|cc{GAP}by|no{GAP}attribution|clause|under|or{GAP}later"
 
 
 def rules() -> list[tuple[int, str, str, str]]:
