@@ -2,7 +2,8 @@
 
 Texts are compared as words: runs of digits, letters and characters beyond ASCII, in lower
 case. Every license has a name and a short form, and there is a rule for each way of citing it,
-from a machine-readable tag to the mere name. A rule is a regular expression over words,
+from a machine-readable tag to the mere name. Others know the characteristic sentences of the
+license texts and of their standard headers, which need not name the license. A rule is a regular expression over words,
 tried only where its keyword occurs. Of overlapping finds, one that lies within a find of a
 stronger way of citing is dropped. Everything here is built-in Spark functions.
 """
@@ -68,6 +69,85 @@ LICENSES = [
     ("cc-by-3.0", "attribution 3", "creative commons attribution 3 0", "cc by 3", "cc by 3 0"),
     ("cc-by-4.0", "attribution 4", "creative commons attribution 4 0", "cc by 4", "cc by 4 0"),
 ]
+# Sentences of license texts and of their standard headers, as words. "bsd" is the grant that all
+# BSD licenses and some others begin with; the clauses after it tell which one it is.
+DEAL = "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal"
+RIGHTS = "including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software"
+FEE = "this software for any purpose with or without fee is hereby granted"
+MATERIALS = "disclaimer in the documentation and or other materials provided with the distribution"
+FSF = "as published by the free software foundation"
+SENTENCES = [
+    ("mit", f"{DEAL} in the software without restriction"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mit-0", f"{DEAL} in the software without restriction {RIGHTS} and to permit persons to whom the software is furnished to do so the software is provided as is"),
+    ("ncsa", f"{DEAL} with the software without restriction"),
+    ("x11", "the name of the x consortium shall not be used in advertising or otherwise to promote the sale use or other dealings in this software without prior written authorization"),
+    ("isc", f"permission to use copy modify and or distribute {FEE} provided that the above copyright notice and this permission notice appear in all copies"),
+    ("isc", f"permission to use copy modify and distribute {FEE} provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0bsd", f"permission to use copy modify and or distribute {FEE} the software is provided as is"),
+    ("hpnd", "permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-2-clause", f"{MATERIALS} this software is provided by"),
+    ("bsd-3-clause", f"{MATERIALS} neither the name of"),
+    ("bsd-3-clause", f"{MATERIALS} 3 neither the name of"),
+    ("bsd-3-clause", f"{MATERIALS} 4 neither the name of"),
+    ("bsd-3-clause", f"{MATERIALS} the name of the author may not be used to endorse"),
+    ("bsd-3-clause", f"{MATERIALS} 3 the name of the author may not be used to endorse"),
+    ("bsd-4-clause", f"{MATERIALS} all advertising materials mentioning features or use of this software must display"),
+    ("bsd-4-clause", f"{MATERIALS} 3 all advertising materials mentioning features or use of this software must display the following acknowledgement this product includes software developed by the university"),
+    ("apache-1.1", "products derived from this software may not be called apache nor may apache appear in their name without prior written permission"),
+    ("apache-2.0", "apache org licenses license 2 0"),
+    ("apache-2.0", "subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("apache-2.0", "you must give any other recipients of the work or derivative works a copy of this license"),
+    ("gpl-1.0", f"gnu general public license {FSF} either version 1"),
+    ("gpl-1.0", "the license agreements of most software companies try to keep users at the mercy of those companies"),
+    ("gpl-2.0", f"gnu general public license {FSF} either version 2"),
+    ("gpl-2.0", f"gnu general public license {FSF} version 2"),
+    ("gpl-2.0", "the gnu general public license is intended to guarantee your freedom to share and change free software"),
+    ("gpl-3.0", f"gnu general public license {FSF} either version 3"),
+    ("gpl-3.0", f"gnu general public license {FSF} version 3"),
+    ("gpl-3.0", "the gnu general public license is intended to guarantee your freedom to share and change all versions of a program"),
+    ("gpl-3.0", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("lgpl-2.0", f"gnu library general public license {FSF} either version 2"),
+    ("lgpl-2.0", "this license the library general public license applies to some specially designated free software foundation software"),
+    ("lgpl-2.1", f"gnu lesser general public license {FSF} either version 2 1"),
+    ("lgpl-2.1", f"gnu lesser general public license {FSF} version 2 1"),
+    ("lgpl-2.1", "this license the lesser general public license applies to some specially designated software packages"),
+    ("lgpl-3.0", f"gnu lesser general public license {FSF} either version 3"),
+    ("lgpl-3.0", f"gnu lesser general public license {FSF} version 3"),
+    ("lgpl-3.0", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license"),
+    ("agpl-3.0", f"gnu affero general public license {FSF} either version 3"),
+    ("agpl-3.0", f"gnu affero general public license {FSF} version 3"),
+    ("agpl-3.0", "the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("gfdl-1.3", "modify this document under the terms of the gnu free documentation license version 1 3"),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-2.0", "if a copy of the mpl was not distributed with this file you can obtain one at"),
+    ("epl-1.0", "made available under the terms of the eclipse public license v1 0"),
+    ("epl-2.0", "made available under the terms of the eclipse public license 2 0"),
+    ("epl-2.0", "made available under the terms of the eclipse public license v 2 0"),
+    ("cddl-1.0", "the contents of this file are subject to the terms of the common development and distribution license"),
+    ("cpl-1.0", "the accompanying program is provided under the terms of this common public license"),
+    ("artistic-1.0", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("artistic-2.0", "this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed"),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely"),
+    ("zlib", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("unlicense", "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a compiled binary"),
+    ("openssl", "products derived from this software may not be called openssl nor may openssl appear in their names without prior written permission"),
+    ("python-2.0", "psf hereby grants licensee a nonexclusive royalty free world wide license to reproduce analyze test perform and or display publicly"),
+    ("ofl-1.1", "permission is hereby granted free of charge to any person obtaining a copy of the font software to use study copy merge embed modify redistribute and sell"),
+    ("ofl-1.1", "this font software is licensed under the sil open font license version 1 1"),
+    ("wtfpl", "everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it is allowed as long as the name is changed"),
+    ("cc0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("cc0-1.0", "creativecommons org publicdomain zero 1 0"),
+    *[(f"cc-by-{kind.replace(' ', '-')}", f"creativecommons org licenses by {kind}") for kind in ("sa", "nc", "nd", "nc sa", "nc nd")],
+    ("cc-by-3.0", "creativecommons org licenses by 3 0"),
+    ("cc-by-4.0", "creativecommons org licenses by 4 0"),
+]
 # Ways of citing, strongest first: confidence, and the words around the name or short form.
 GRANT = "(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?{}"
 CITATIONS = [
@@ -80,12 +160,18 @@ CITATIONS = [
 PHRASE_SCORE = 0.7
 # Every rule and phrase needs one of these.
 GAP = r"[\x00-/:-@\[-`{-\x7F]+"
-ANY = f"(?i)licen[cs]|creative{GAP}commons|cc{GAP}by|no{GAP}attribution|clause|under|or{GAP}later"
+ANY = (
+    f"(?i)licen[cs]|creative{GAP}commons|cc{GAP}by|no{GAP}attribution|clause|under|or{GAP}later"
+    "|permission|permitted|redistribut|disclaimer|misrepresented|authorization|mercy|mpl|unencumbered|anyone|waived|creativecommons"
+)
 
 
 def rules() -> list[tuple[int, str, str, str]]:
-    """(rank of the citation, label, keyword, expression) of every rule, strongest first."""
-    return [
+    """(rank of the citation, label, keyword, expression) of every rule, strongest first.
+
+    A sentence of a license is as strong as a machine-readable tag, and its own keyword.
+    """
+    return [(0, label, words, words) for label, words in SENTENCES] + [
         (rank, label, *((name_key, form.format(name)) if by == "name" else (short_key, form.format(short))))
         for rank, (_, by, form) in enumerate(CITATIONS)
         for label, name_key, name, short_key, short in LICENSES
