@@ -83,11 +83,10 @@ def tokens(text: Column | str, max_tokens: int | None = DEFAULT_MAX_TOKENS) -> C
     return F.slice(found, 1, max_tokens)
 
 
-def tokens_sql(text_sql: str, max_tokens: int = DEFAULT_MAX_TOKENS) -> str:
+def tokens_sql(text_sql: str, max_tokens: int | None = DEFAULT_MAX_TOKENS) -> str:
     """The same tokenisation as a SQL expression, for SQLTransformer stages."""
-    return (
-        f"slice(regexp_extract_all(lower({text_sql}), r'{TOKEN_PATTERN}', 0), 1, {max_tokens})"
-    )
+    found = f"regexp_extract_all(lower({text_sql}), r'{TOKEN_PATTERN}', 0)"
+    return found if max_tokens is None else f"slice({found}, 1, {max_tokens})"
 
 
 def excerpt(text: Column | str, max_chars: int = 100, marker: str = "...") -> Column:

@@ -40,7 +40,12 @@ def examples_from_reviews(reviewed: DataFrame, corpus: DataFrame) -> DataFrame:
 
 
 def retrain(
-    spark: SparkSession, model_path: str, split: DataFrame, reviewed: DataFrame, output_path: str
+    spark: SparkSession,
+    model_path: str,
+    split: DataFrame,
+    reviewed: DataFrame,
+    output_path: str,
+    params: CL.ClassifierParams = CL.ClassifierParams(),
 ) -> DataFrame:
     """Fit on ``split`` (text, label, category, split) plus reviewed messages; compare, keep the better.
 
@@ -52,7 +57,7 @@ def retrain(
     split = split.select("text", "label", "category", "split")
     examples = write_table(examples_from_reviews(reviewed, split), f"{out}/examples")
     joined = write_table(split.unionByName(SP.assign_splits(examples)), f"{out}/split", partition_by=["split"])
-    retrained, _ = fit_best_round(joined)
+    retrained, _ = fit_best_round(joined, params=params)
 
     test = joined.where(F.col("split") == SP.TEST)
     before, after = measure(current, test).first(), measure(retrained, test).first()
