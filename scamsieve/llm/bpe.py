@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
+from functools import lru_cache, partial
 from heapq import heappop, heappush
 from itertools import chain
 
@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scamsieve.llm import tables
+from scamsieve.llm.coding import parts, with_ids
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-KEPT_WORDS = 120_000
-BATCH_CHARS = 1_500_000
+KEPT_WORDS = 80_000
 NO_RANK = np.iinfo(np.int64).max
 
 BLANKS = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -186,18 +186,6 @@ def _codec(table: bytes, pattern: str) -> Codec:
     return Codec(parse_ranks(table), pattern)
 
 
-def _batches(texts: pa.Array):
-    """Lists of texts of about BATCH_CHARS characters together; null counts as empty."""
-    batch, size = [], 0
-    for text in texts:
-        batch.append(text.as_py() or "")
-        size += len(batch[-1])
-        if size >= BATCH_CHARS:
-            yield batch
-            batch, size = [], 0
-    yield batch
-
-
 def encode_texts(text: Column, table: bytes, pattern: str = SPLIT) -> Column:
     """Token ids of each whole text, packed as little-endian unsigned 32-bit integers.
 
@@ -209,7 +197,9 @@ def encode_texts(text: Column, table: bytes, pattern: str = SPLIT) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(table, pattern)
-        return pa.array(chain.from_iterable(map(codec.encode, _batches(texts))), pa.binary())
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        coded = (codec.encode([text or "" for text in part["text"].to_pylist()]) for part in parts(batch, "text"))
+        return pa.array(chain.from_iterable(coded), pa.binary())
 
     return encode(text)
 
@@ -225,23 +215,9 @@ def decode_ids(ids: Column, table: bytes) -> Column:
     return decode(ids)
 
 
-def round_trip(text: Column, table: bytes, pattern: str = SPLIT) -> Column:
-    """``struct(ids, decoded)`` of each whole text: :func:`encode_texts`, and :func:`decode_ids`
-    of its result, in one pass through one worker."""
-
-    @F.arrow_udf("struct<ids:binary,decoded:binary>")
-    def both(texts: pa.Array) -> pa.Array:
-        codec = _codec(table, pattern)
-        parts = []
-        for batch in _batches(texts):  # no more than one batch's ids stand as Python objects
-            ids = codec.encode(batch)
-            parts.append((pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.binary())))
-        out = pa.StructArray.from_arrays([pa.concat_arrays(column) for column in zip(*parts)], ["ids", "decoded"])
-        del parts
-        pa.default_memory_pool().release_unused()
-        return out
-
-    return both(text)
+def with_token_ids(docs: DataFrame, keep: list[str], table: bytes, decoded: bool = False) -> DataFrame:
+    """Columns ``keep``, the ids of each whole text, and what they decode to: see :func:`coding.with_ids`."""
+    return with_ids(docs, keep, partial(_codec, table, SPLIT), decoded)
 
 
 def read_rank_table(folder: str | None = None, name: str = RANK_FILE) -> bytes:
@@ -252,8 +228,7 @@ def read_rank_table(folder: str | None = None, name: str = RANK_FILE) -> bytes:
 
 def with_token_digests(docs: DataFrame, table: bytes) -> DataFrame:
     """doc_id, number of tokens, and digests of the ids and of the bytes they decode to."""
-    coded = docs.select("doc_id", round_trip(F.col("text"), table).alias("coded")).select("doc_id", "coded.*")
-    return coded.select(
+    return with_token_ids(docs, ["doc_id"], table, decoded=True).select(
         "doc_id",
         F.expr("cast(length(ids) div 4 as bigint)").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
