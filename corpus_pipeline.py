@@ -59,11 +59,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     ``exact`` tells whether the ids decode to the very bytes of the text.
     """
     tables.send_package(spark)
-    table = bpe.read_rank_table()
-    coded = docs.select("doc_id", "source", "lang", "text", bpe.round_trip(F.col("text"), table).alias("coded"))
+    coded = bpe.with_token_ids(docs, ["doc_id", "source", "lang"], bpe.read_rank_table())
     return coded.select(
-        "doc_id", "source", "lang", F.expr("cast(length(coded.ids) div 4 as bigint)").alias("n_tokens"), "coded.ids",
-        (F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"),
+        "doc_id", "source", "lang", F.expr("cast(length(ids) div 4 as bigint)").alias("n_tokens"), "ids", "exact"
     )
 
 
