@@ -27,19 +27,21 @@ Profiles = dict[str, list[int]]
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """For each code point whether it is a letter (or a mark that a letter carries)."""
+    """For each code point 2 if it is a letter, 1 if it is a mark, which a letter may carry, else 0."""
     import unicodedata
 
-    return np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)])
+    return np.array(["ML".find(unicodedata.category(chr(c))[0]) + 1 for c in range(0x110000)], np.int8)
 
 
 def grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Codes of the text's n-grams of one to three characters, and how often each occurs.
 
-    Letters count in lower case; whatever stands between words counts as one blank.
+    Letters count in lower case; whatever stands between words counts as one blank. A text
+    without a letter has none, even if it has marks, as many emoji do.
     """
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
-    letter = _letters()[points]
+    kind = _letters()[points]
+    letter = kind > 0
     keep = letter.copy()
     keep[0] = True
     keep[1:] |= letter[:-1]  # of several separators in a row, the first
@@ -48,7 +50,7 @@ def grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     two = points[:-1] << np.uint64(21) | points[1:]
     three = two[:-1] << np.uint64(21) | points[2:]
     codes = np.concatenate([points[word], two, three[word[1:-1]]])
-    if not word.any():
+    if not (kind == 2).any():
         return codes[:0], codes[:0].astype(np.int64)
     codes.sort()
     starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))

@@ -43,14 +43,32 @@ PLACEHOLDER = re.compile(r"(?i)\$\{|\{\{|<|%\(|x{4,}|\*{3,}|change.?me|example|p
 # No less than the longest text that PLACEHOLDER needs, and a count beyond which a value is strong anyway.
 EDGE, MOST = 12, 1 << 40
 
+# A name and what stands between it and its value: the end of an index, a type, a sign. Or a
+# constant's definition, or a markup element.
 TARGET = re.compile(
-    r"""(?<![\w$.-])([A-Za-z_$][\w$.-]*+)["']?[ \t]*+(?::=|=>|[:=])(?!=)[ \t]*+""", re.ASCII
+    r"""
+    (?<![\w$.-]) (?P<name>[A-Za-z_$][\w$.-]*+) (?:["'`]?\]?|\[\d*\])
+        (?: [ \t]*+ (?: : [ \t]*+ [A-Za-z_&][\w.<>\[\]|&?, ]{0,40}? | (?:\[\])? (?:string|byte) ) [ \t]*+ =
+          | [ \t]*+ (?: := | => | [:=] ) ) (?!=)
+      | \#[ \t]*+define [ \t]++ (?P<constant>[A-Za-z_]\w*+) (?=[ \t])
+      | < (?P<element>[A-Za-z_][\w.-]*+) (?:[ \t][^<>\n]*+)? > (?=[^<>]++</)
+    """, re.ASCII | re.VERBOSE,
 )
+# Quoted in one of five ways, or a bare word.
 TERM = re.compile(
-    r""""((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'`,;(){}\[\]+]++)"""
+    r'''(?:[bruf@L]{0,2}(?:"""((?:[^"\\]|\\.|"(?!""))*+)"""|"((?:[^"\\\n]|\\.)*+)"|'''
+    r"""'''((?:[^'\\]|\\.|'(?!''))*+)'''|'((?:[^'\\\n]|\\.)*+)')|`([^`]*+)`)|([^\s"'`,;(){}\[\]+<>]++)""",
+    re.DOTALL | re.IGNORECASE,
 )
-JOIN = re.compile(r"[ \t]*\+[ \t]*")
+BARE = 6
+SPACE = r"(?:[ \t]|\\?\r?\n[ \t]*(?=[\"'`+]))*+"  # a value may go on in the next line, if it is quoted
+OPEN = re.compile(rf"{SPACE}(?:[(\[]\s*+)?")
+JOIN = re.compile(rf"{SPACE}(?:\+\s*+|(?=[\"'`]))")
+NEXT = re.compile(r"\s*+,\s*+")
+KEY = re.compile(r"[ \t]*+(?:=>|[:=])")
 NAME = re.compile(r"[A-Za-z_$][\w$.-]*", re.ASCII)
+# A call, an index, or names strung together: code that yields a value, not the value itself.
+CODE_NAME = re.compile(r"[A-Za-z$]*(?:[._][A-Za-z$]*)+")
 
 SPANS = pa.list_(
     pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
@@ -121,30 +139,60 @@ class Joined:
                 left += part.parts
 
 
+def read_value(text: str, at: int, constants: dict[str, Joined]) -> tuple[Joined, int]:
+    """The value that begins at ``at``, joined from literals and known constants, and its end.
+
+    It has no parts where other code computes it.
+    """
+    value = Joined()
+    while term := TERM.match(text, at):
+        group, end = term.lastindex or BARE, term.end()
+        word = term[group]
+        if value.parts and group < BARE and KEY.match(text, end):
+            break  # the next line's own name
+        join = JOIN.match(text, end)
+        plus = bool(join) and "+" in join[0]
+        if group < BARE:
+            value.add_literal(word, term.span(group))
+        elif word in constants:
+            value.add_value(constants[word])
+        elif text[end : end + 1] in ("(", "["):
+            return Joined(), end
+        elif not (CODE_NAME.fullmatch(word) or NAME.fullmatch(word) and plus):
+            value.add_literal(word, term.span(group))
+        at = end
+        if not plus and (group == BARE or not join):
+            break
+        at = join.end()
+    return value, at
+
+
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     """(start, end, score) of each literal that reaches a sensitive name in ``text``."""
     constants: dict[str, Joined] = {}
     found: dict[tuple[int, int], float] = {}
     for target in TARGET.finditer(text):
-        value, at = Joined(), target.end()
-        while term := TERM.match(text, at):
-            group = term.lastindex or 3
-            word = term[group]
-            if group == 3 and word in constants:
-                value.add_value(constants[word])
-            elif group < 3 or not (NAME.fullmatch(word) and JOIN.match(text, term.end())):
-                value.add_literal(word, term.span(group))
-            join = JOIN.match(text, term.end())
-            if not join:
-                break
-            at = join.end()
-        if not value.parts:
-            continue
-        constants[target[1]] = value
-        weight = name_weight(target[1])
-        score = weight and weight * value.strength()
-        if score >= MIN_SCORE:
-            value.report(score, found)
+        name = target[target.lastgroup]
+        if target.lastgroup == "element":
+            value, end = Joined(), text.index("<", target.end())
+            value.add_literal(text[target.end() : end], (target.end(), end))
+            values = [value]
+        else:
+            opened = OPEN.match(text, target.end())
+            value, end = read_value(text, opened.end(), constants)
+            values = [value]
+            while opened[0].rstrip().endswith(("(", "[")) and (comma := NEXT.match(text, end)):
+                value, end = read_value(text, comma.end(), constants)
+                values.append(value)
+                if end == comma.end():
+                    break
+        weight = name_weight(name)
+        for value in values:
+            if value.parts:
+                constants[name] = value
+                score = weight and weight * value.strength()
+                if score >= MIN_SCORE:
+                    value.report(score, found)
     return [(start, end, score) for (start, end), score in found.items()]
 
 

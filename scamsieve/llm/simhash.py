@@ -122,7 +122,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     prints = stored(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("bits")), "fingerprints")
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("id"))
     groups = smallest_reachable(near_links(distinct, radius))
-    groups = distinct.join(groups, "id", "left").select("bits", F.coalesce("component", "id").alias("component_id"))
+    # Written, so that Spark can split a fingerprint that a large share of all rows has.
+    groups = stored(distinct.join(groups, "id", "left").select("bits", F.coalesce("component", "id").alias("component_id")), "groups")
     return prints.join(groups, "bits").select("doc_id", "bits", "component_id")
 
 
