@@ -53,15 +53,15 @@ def score_with_batch_model(
 def phrase_predict_fn(weights: Mapping[str, float], bias: float) -> Callable[[], PredictFn]:
     """A batch model function that adds up the weights of the phrases a text holds.
 
-    Phrases are lower-case; a batch is searched as one array, over whole texts.
+    Phrases are lower-case. Each whole text is searched by itself, so that a long one makes no
+    other text of its batch take more memory.
     """
-    phrases, values = list(weights), list(weights.values())
+    phrases, values = list(weights), np.array(list(weights.values()))
 
     def make() -> PredictFn:
         def predict(texts: np.ndarray) -> np.ndarray:
-            lower = np.char.lower(texts.astype(str))
-            found = np.stack([np.char.find(lower, phrase) >= 0 for phrase in phrases], axis=1)
-            return np.stack([np.zeros(len(texts)), bias + found @ np.array(values)], axis=1)
+            found = np.array([[phrase in text for phrase in phrases] for text in map(str.lower, texts)])
+            return np.stack([np.zeros(len(texts)), bias + found @ values], axis=1)
 
         return predict
 

@@ -17,6 +17,7 @@ from scamsieve.plans import score as SC
 from scamsieve.session import folder_key, run_dir
 from scamsieve.sources.tables import table_path
 from scamsieve.streaming import scoring as ST
+from scamsieve.streaming.alerts import alerts_to_table
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +71,14 @@ def stream_hourly_verdict_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ST.count_hours_to_table(spark, _stream(spark, folder), model, out, ckpt)
 
 
+def stream_sender_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """An alert as soon as a sender has sent three scam messages within a day, at most one a day.
+    Whole texts are scored."""
+    model = SC.load_fixed_model(spark, table_path(folder, "token_weights"))
+    out, ckpt = _dirs(spark, "stream_alerts", folder)
+    return alerts_to_table(spark, _stream(spark, folder), model, out, ckpt)
+
+
 def stream_score_inbound_trained(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts of the saved trained model for every non-blank arriving message."""
     from scamsieve.plans.model_queries import trained_model_path

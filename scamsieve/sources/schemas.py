@@ -55,6 +55,15 @@ INBOUND_REVIEWS = T.StructType([
     T.StructField("reviewed_at", T.TimestampType()),
 ])
 
+TRUSTED_HOSTS = T.StructType([
+    T.StructField("host", T.StringType()),
+])
+
+NEW_HOSTS = T.StructType([
+    T.StructField("host", T.StringType()),
+    T.StructField("seen_at", T.TimestampType()),
+])
+
 ROUND_LOGITS = T.StructType([
     T.StructField("example_id", T.LongType()),
     T.StructField("round", T.IntegerType()),
@@ -102,6 +111,8 @@ BY_TABLE = {
     "token_weights": TOKEN_WEIGHTS,
     "inbound_messages": INBOUND_MESSAGES,
     "inbound_reviews": INBOUND_REVIEWS,
+    "trusted_hosts": TRUSTED_HOSTS,
+    "new_hosts": NEW_HOSTS,
     "round_logits": ROUND_LOGITS,
     "documents": DOCUMENTS,
     "labels": DOCUMENT_LABELS,

@@ -42,3 +42,13 @@ def test_first_day_of_a_sender(spark, scratch):
     spark.createDataFrame([("claim", 3.0)], "token string, weight double").write.parquet(f"{scratch}/token_weights.parquet")
     got = {r["sender"]: tuple(r)[2:] for r in inbound_queries.sender_first_seen_scam(spark, scratch).collect()}
     assert got == {"+1": (2, 1, 0.5), "+2": (0, 0, None)}
+
+
+def test_a_busy_sender_is_spread_over_its_dates(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = inbound_queries.sender_first_seen_scam(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert any("date" in line for line in joins) and "hashpartitioning(sender" in plan and "text" not in plan

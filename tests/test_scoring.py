@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from pathlib import Path
 
+import numpy as np
 import regex
 from pyspark.sql import functions as F
 
@@ -129,3 +131,13 @@ def test_repeated_tokens_in_weight_table_are_rejected(spark):
     table = spark.createDataFrame([("claim", 3.0), ("claim", 1.0)], "token string, weight double")
     with pytest.raises(ValueError, match="claim"):
         TokenWeightModel.from_table(table)
+
+
+def test_a_long_text_does_not_widen_its_batch():
+    predict = phrase_predict_fn({"claim": 3.0, "é": 1.0}, bias=-2.0)()
+    texts = np.array(["x" * 4_000_000 + "CLAIM", "É", *[""] * 30], dtype=object)
+    tracemalloc.start()
+    logits = predict(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert logits[:3, 1].tolist() == [1.0, -1.0, -2.0] and peak < 40_000_000

@@ -17,7 +17,7 @@ def folder(sf0001, scratch) -> Path:
     out.mkdir()
     for table in Path(sf0001).glob("*.parquet"):
         if table.is_file():
-            shutil.copy(table, out / table.name)
+            shutil.copyfile(table, out / table.name)  # without the mode, which may forbid writing
     return out
 
 
