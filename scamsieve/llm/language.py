@@ -116,7 +116,7 @@ def learn_profiles(
                 codes, where = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
                 n = np.bincount(where, np.concatenate([n for _, n in found]), len(codes)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(codes)), pa.array(codes.astype(np.int64)), pa.array(n)], ["lang", "gram", "n"]
+                    [pa.array([lang] * len(codes), pa.string()), pa.array(codes.astype(np.int64)), pa.array(n)], ["lang", "gram", "n"]
                 )
 
     top = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
