@@ -31,14 +31,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id; one row for each id."""
+    """Of each group of near-duplicates the document with the smallest id.
+
+    Of rows that share this id the first by text, lang, source and n_chars stays, nulls first.
+    Null, empty and blank texts are one group.
+    """
     tables.send_package(spark)
     first = simhash.near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.select(COLUMNS).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct("text", "lang", "source", "n_chars")).alias("row"))
+    return kept.select("doc_id", "row.*").select(COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with a mark in place of each secret."""
+    """All documents, with a mark in place of each secret. Null and empty texts stay as they are."""
     tables.send_package(spark)
     clean = docs.withColumn("text", secrets.redact(F.col("text")))
     return clean.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long")).select(COLUMNS)
@@ -47,7 +52,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes, as often as it takes them, in training order.
 
-    A document that the mix takes in part stays whole.
+    A document that the mix takes in part stays whole. One without words has nothing to give, and
+    goes, be its text null, empty or blank.
     """
     taken = mixing.mix(docs).where("taken > 0").select("doc_id", F.explode("times").alias("time"))
     return docs.select(COLUMNS).join(taken, "doc_id").orderBy("time", "doc_id").select(COLUMNS)
@@ -56,7 +62,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, packed as unsigned 32-bit integers, in the order given.
 
-    ``exact`` tells whether the ids decode to the very bytes of the text.
+    ``exact`` tells whether the ids decode to the very bytes of the text. A null or empty text has
+    no ids, and is exact.
     """
     tables.send_package(spark)
     coded = bpe.with_token_ids(docs, ["doc_id", "source", "lang"], bpe.read_rank_table())

@@ -8,7 +8,11 @@ by ``spark.checkpoint.dir``, or else in the warehouse. On a cluster both are sha
 from __future__ import annotations
 
 import hashlib
+import shutil
+import tempfile
 import uuid
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -76,3 +80,15 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
 def folder_key(*values: str) -> str:
     """Short stable digest used to key work folders by their inputs."""
     return hashlib.sha1("\x1f".join(values).encode("utf-8")).hexdigest()[:16]
+
+
+@lru_cache(maxsize=None)
+def _send_package(application: str) -> None:
+    package = Path(__file__).resolve().parent
+    archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name)
+    SparkSession.active().sparkContext.addPyFile(archive)
+
+
+def send_package(spark: SparkSession) -> None:
+    """Let Spark hand this package to the executors, whose Python workers import it."""
+    _send_package(spark.sparkContext.applicationId)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from scamsieve.session import send_package
 from scamsieve.streaming.scoring import run_to_table
 
 DAY = 24 * 3600 * 1_000_000  # microseconds
@@ -95,6 +96,7 @@ def alerts_to_table(
     Whole texts are scored where they are read, and only scams reach the senders' state. A stopped
     run goes on from its checkpoint without lost or repeated alerts.
     """
+    send_package(spark)
     scored = model.append_logits(stream, "text", "_logits").withColumn("scam", F.get("_logits", 1) > 0)
     run_to_table(sender_alerts(scored, scams), output_path, checkpoint_path)
     return spark.read.schema(ALERTS).parquet(output_path)
