@@ -2,29 +2,12 @@
 
 from __future__ import annotations
 
-import shutil
-import tempfile
-from functools import lru_cache
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 
-from scamsieve.session import run_dir
+from scamsieve.session import run_dir, send_package
 from scamsieve.sources.tables import table_path, write_table
 
 
-@lru_cache(maxsize=None)
-def _send_package(application: str) -> None:
-    package = Path(__file__).resolve().parents[1]
-    archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name)
-    SparkSession.active().sparkContext.addPyFile(archive)
-
-
-def send_package(spark: SparkSession) -> None:
-    """Let Spark hand this package to the executors, whose Python workers import it."""
-    _send_package(spark.sparkContext.applicationId)
-
-
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a folder of ``NAME.parquet`` tables."""
     send_package(spark)
