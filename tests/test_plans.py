@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from scamsieve.operators.fixed_model import TokenWeightModel
+from scamsieve.operators.lookalikes import near_names
 from scamsieve.plans import corpus_queries as CQ
 from scamsieve.plans import score as SC
 from scamsieve.sources.tables import read_table
@@ -37,3 +38,9 @@ def test_corpus_build_uses_no_python(spark, sf001):
     scored = SC.score_frame(read_table(spark, sf001, "inbound_messages"),
                             TokenWeightModel((("claim", 3.0),)))
     assert "Python" not in plan_of(scored)
+
+
+def test_the_deletion_index_is_not_broadcast(spark):
+    names = spark.createDataFrame([("a.test",)], "name string")
+    joins = [line for line in plan_of(near_names(names, names)).splitlines() if "Join" in line and "key" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
