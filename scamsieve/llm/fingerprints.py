@@ -10,17 +10,14 @@ the two texts is alike.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scamsieve.llm import tables
-
 PRIME = np.uint64((1 << 31) - 1)
 BASES = (911382323, 972663749)
 WINDOW = 8
@@ -120,78 +117,36 @@ def likeness(a: Fingerprint, b: Fingerprint) -> float:
     return len(both) / max(1, len(either))
 
 
-def with_next_row(docs: DataFrame, order: str, payload: str) -> DataFrame:
-    """``docs`` dealt out so that each row can meet its follower by descending ``order``.
+@lru_cache(maxsize=2)
+def _read(text: str) -> tuple[PrefixHashes, Fingerprint]:
+    """Kept for the next row, whose text is often one that this row was compared with."""
+    hashes = PrefixHashes(text)
+    return hashes, fingerprint(hashes)
 
-    Returns (part, guard, order, payload) in partitions sorted by part, guard and descending
-    order. Parts are ranges of ``order`` of about equal counts, as many as there are shuffle
-    partitions. The first row of each part is also in the part before, and that of the first
-    part in the last, there marked ``guard``. The driver sees the range bounds alone.
-    """
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = [k / n for k in range(1, n)] or [0.5]
-    bounds = docs.select(F.percentile_approx(order, shares, 10 * n + 1000)).first()[0] or []
-    above = F.filter(F.array(*[F.lit(b) for b in sorted(set(bounds))]), lambda b: b >= F.col(order))
-    parted = docs.select(F.size(above).alias("part") if bounds else F.lit(0).alias("part"), order, payload)
-    heads = parted.groupBy("part").agg(F.max(order).alias("head")).orderBy("part").collect()
-    if heads:
-        before = {row["head"]: heads[k - 1]["part"] for k, row in enumerate(heads)}
-        as_guard = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])[F.col(order)]
-        own = F.struct(F.col("part"), F.lit(False).alias("guard"))
-        places = F.when(F.col(order).isin(*before), F.array(own, F.struct(as_guard.alias("part"), F.lit(True).alias("guard"))))
-        parted = parted.select(F.explode(places.otherwise(F.array(own))).alias("place"), order, payload)
-        parted = parted.select("place.part", "place.guard", order, payload)
-    else:
-        parted = parted.select("part", F.lit(False).alias("guard"), order, payload)
-    return parted.repartition(n, "part").sortWithinPartitions("part", "guard", F.desc(order), payload)
-
-
-RESULT = (
-    "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-    "near_edited double, near_next double, common_prefix bigint"
-)
-
-
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprints of all texts and of edited ones, with their likeness.
-
-    ``docs`` has doc_id and text; other columns are left out, whatever their names. The
-    edited text ends in the start of the next document's by descending doc_id, in place of
-    its own last third; the last document is followed by the first. A null text counts as
-    empty, and an empty one is like another empty one alone. An only document follows itself.
+
+def compare(text: Column, *others: Column) -> Column:
+    """The ``fingerprint`` of a whole text, and for each of ``others`` its own ``fingerprint``, the
+    ``likeness`` of both from 0 to 1, and the length of their ``common_prefix``.
+
+    A null text counts as empty, and an empty one is like another empty one alone.
     """
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            rows = []
-            for part, guard, doc_id, text in zip(*batch.columns):
-                part, guard, text = part.as_py(), guard.as_py(), text.as_py() or ""
-                if last and last[0] == part and last[1]:
-                    continue  # a second guard, from a repeated doc_id
-                hashes = PrefixHashes(text)
-                print_ = fingerprint(hashes)
-                if last and last[0] == part:
-                    _, _, own_id, own, own_hashes, own_print = last
-                    third = len(own) // 3
-                    edited = own[: len(own) - third] + text[:third]
-                    edited_hashes = PrefixHashes(edited)
-                    edited_print = fingerprint(edited_hashes)
-                    rows.append((
-                        own_id, len(own), hashlib.sha256(edited.encode()).hexdigest(), str(own_print), str(edited_print),
-                        likeness(own_print, edited_print), likeness(own_print, print_),
-                        common_extension(own_hashes, 0, edited_hashes, 0),
-                    ))
-                last = part, guard, doc_id.as_py(), text, hashes, print_
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 8, TYPES)], NAMES)
-
-    return with_next_row(docs, "doc_id", "text").mapInArrow(compare, RESULT)
-
-
-NAMES = [column.split()[0] for column in RESULT.split(", ")]
-TYPES = [{"bigint": pa.int64(), "string": pa.string(), "double": pa.float64()}[column.split()[1]] for column in RESULT.split(", ")]
-
-
-def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy of it."""
-    return compare_with_edits(tables.read(spark, folder, "documents"))
+    @F.arrow_udf("struct<fingerprint:string,others:array<struct<fingerprint:string,likeness:double,common_prefix:bigint>>>")
+    def compared(texts: pa.Array, *others: pa.Array) -> pa.Array:
+        rows = []
+        for text, *beside in zip(texts, *others):
+            hashes, own = _read(text.as_py() or "")
+            found = []
+            for other in beside:
+                other_hashes, other_print = _read(other.as_py() or "")
+                found.append((str(other_print), likeness(own, other_print), common_extension(hashes, 0, other_hashes, 0)))
+            rows.append({"fingerprint": str(own), "others": [dict(zip(("fingerprint", "likeness", "common_prefix"), x)) for x in found]})
+        return pa.array(rows, COMPARED)
+
+    return compared(text, *others)
+
+
+COMPARED = pa.struct([
+    ("fingerprint", pa.string()),
+    ("others", pa.list_(pa.struct([("fingerprint", pa.string()), ("likeness", pa.float64()), ("common_prefix", pa.int64())]))),
+])

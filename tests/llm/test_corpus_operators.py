@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from scamsieve.llm import embeddings, fingerprints, mixing, simhash, substrings
@@ -162,18 +163,21 @@ def test_mix(spark):
 
 
 def test_fingerprints(spark):
-    rows = made_up_docs()
-    got = {r["doc_id"]: r for r in fingerprints.compare_with_edits(spark.createDataFrame(rows, DOCS)).collect()}
-    order = sorted(rows, reverse=True)
-    assert len(got) == len(rows) and got[500]["fingerprint"] == got[9]["fingerprint"]
-    for row, after in zip(order, [*order[1:], order[0]]):
-        text, new = row[1] or "", after[1] or ""
-        third = len(text) // 3
-        edited = text[: len(text) - third] + new[:third]
-        same = next((k for k, (a, b) in enumerate(zip(text, edited)) if a != b), min(len(text), len(edited)))
-        assert (got[row[0]]["n_chars"], got[row[0]]["common_prefix"]) == (len(text), same)
-        assert (got[row[0]]["fingerprint"] == got[row[0]]["edited_fingerprint"]) == (text == edited)
-    assert fingerprints.compare_with_edits(spark.createDataFrame([], DOCS)).count() == 0
+    texts = [row[1] for row in made_up_docs()]
+    pairs = [(i, a, b) for i, (a, b) in enumerate(zip(texts, [*texts[1:], texts[0]]))]
+    pairs += [(len(pairs), texts[0], texts[0][:50] + "#" + texts[0][51:]), (len(pairs) + 1, None, "")]
+    rows = spark.createDataFrame(pairs, "id long, a string, b string")
+    got = {r["id"]: r["found"] for r in rows.select("id", fingerprints.compare(F.col("a"), F.col("b"), F.col("a")).alias("found")).collect()}
+    assert len(got) == len(pairs)
+    for i, a, b in pairs:
+        a, b = a or "", b or ""
+        other, itself = got[i]["others"]
+        same = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+        assert (other["common_prefix"], itself["common_prefix"], itself["likeness"]) == (same, len(a), 1.0)
+        assert (got[i]["fingerprint"] == other["fingerprint"]) == (a == b) == (other["likeness"] == 1.0)
+    windows = lambda text: {text[k : k + fingerprints.WINDOW] for k in range(len(text) - fingerprints.WINDOW + 1)}
+    a, b = map(windows, pairs[-2][1:])
+    assert abs(got[len(pairs) - 2]["others"][0]["likeness"] - len(a & b) / len(a | b)) < 0.2
 
 
 def test_short_texts_are_like_their_edited_copies():

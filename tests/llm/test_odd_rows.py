@@ -42,7 +42,7 @@ OPERATORS = {
     "licenses": licenses.label_licenses,
     "mixing": mixing.mix,
     "language": lambda docs: docs.select("doc_id", language.predict_language(F.col("text"), language.learn_profiles(docs))),
-    "fingerprints": fingerprints.compare_with_edits,
+    "fingerprints": lambda docs: docs.select("doc_id", fingerprints.compare(F.col("text"), F.col("source"))),
     "simhash": simhash.near_duplicates,
     "pieces": lambda docs: pieces.with_piece_digests(docs, pieces.read_model()),
     "merkle": with_leaf,
