@@ -194,22 +194,24 @@ def places(line: Column, expression: Column) -> Column:
 
 
 def find_rules(line: Column) -> Column:
-    """All matches of all rules: array of struct(rank, label, k, gap, words).
+    """All matches of all rules: array of struct(rule, rank, label, k, gap, words).
 
-    ``gap`` counts the words since the rule's match before the k-th, ``words`` its own.
+    ``rule`` tells the rules of a text apart. ``gap`` counts the words since the rule's match before the k-th, ``words`` its own.
     """
     every = F.array(*[
         F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("label"), F.lit(key).alias("key"), F.lit(form).alias("form"))
         for rank, label, key, form in rules()
     ])
 
-    def matches(rule: Column) -> Column:
+    def matches(rule: Column, number: Column) -> Column:
         form = F.concat(F.lit("(?<= )(?:"), rule["form"], F.lit(")(?= )"))
         gaps = F.transform(places(line, rule["form"]), n_words)
         found = F.transform(F.regexp_extract_all(line, form, F.lit(0)), n_words)
         return F.transform(
             F.filter(F.arrays_zip(gaps.alias("gap"), found.alias("words")), lambda x: x["words"].isNotNull()),
-            lambda x, k: F.struct(rule["rank"].alias("rank"), rule["label"].alias("label"), k.alias("k"), x["gap"].alias("gap"), x["words"].alias("words")),
+            lambda x, k: F.struct(
+                number.alias("rule"), rule["rank"].alias("rank"), rule["label"].alias("label"), k.alias("k"), x["gap"].alias("gap"), x["words"].alias("words")
+            ),
         )
 
     return F.flatten(F.transform(F.filter(every, lambda rule: F.contains(line, rule["key"])), matches))
@@ -249,7 +251,7 @@ def license_spans(scanned: DataFrame) -> DataFrame:
     strength that is longer: "cc by sa" is not also "cc by".
     """
     each = scanned.select("row", F.explode("finds").alias("find")).select("row", "find.*")
-    by_rule = Window.partitionBy("row", "rank", "label").orderBy("k")
+    by_rule = Window.partitionBy("row", "rule").orderBy("k")
     placed = each.withColumn("end", F.sum(F.col("gap") + F.col("words")).over(by_rule)).withColumn("start", F.col("end") - F.col("words"))
     # By start, and the longer first: whatever contains a find comes before it.
     before = Window.partitionBy("row").orderBy("start", F.desc("end"), "rank", "label").rowsBetween(Window.unboundedPreceding, -1)
