@@ -61,7 +61,12 @@ class PrefixHashes:
         return out
 
     def span(self, start: int, length: int) -> int:
-        return int(self.spans(start, start + 1, length)[0])
+        """The same for one span, in plain integers: for a single value these are much faster than arrays."""
+        out, prime = 0, int(PRIME)
+        for sums, down in zip(self.sums, DOWN):
+            between = int(sums[start + length]) - int(sums[start])
+            out = out << 31 | between * int(down.first(start + 1)[start]) % prime
+        return out
 
 
 def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> int:

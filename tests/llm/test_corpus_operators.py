@@ -180,6 +180,14 @@ def test_fingerprints(spark):
     assert abs(got[len(pairs) - 2]["others"][0]["likeness"] - len(a & b) / len(a | b)) < 0.2
 
 
+def test_one_span_hashes_like_many():
+    hashes = fingerprints.PrefixHashes("one made-up text, and one made-up text 🙂")
+    for length in range(1, hashes.size + 1):
+        many = hashes.spans(0, hashes.size - length + 1, length).tolist()
+        assert many == [hashes.span(start, length) for start in range(len(many))]
+    assert hashes.span(0, 16) == hashes.span(22, 16)
+
+
 def test_short_texts_are_like_their_edited_copies():
     text, other = "abcdefghijklmnopqrstuvwxyz0123456789ABCD", "#" * 40
     of = lambda x: fingerprints.fingerprint(fingerprints.PrefixHashes(x))
