@@ -30,6 +30,11 @@ TOKEN_PATTERN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\p{Z}\p{C}]"
 # so that a link within a link is found too.
 LINK_PATTERN = rf"(?i)https?://(?=([^/\\?#{WHITESPACE_CHARS}]*))"
 
+# A link up to the end of its host (group 1), then the rest of it; a word that holds a digit. The
+# second starts only where a word does, so that a long word is read once.
+LINK_DETAILS = f"(https?://[^/?#{WHITESPACE_CHARS}]*)[^{WHITESPACE_CHARS}]*"
+NUMBER_WORD = f"(?<![^{WHITESPACE_CHARS}])[^0-9{WHITESPACE_CHARS}]*[0-9][^{WHITESPACE_CHARS}]*"
+
 # Two of the model's 256 positions hold special tokens.
 DEFAULT_MAX_TOKENS = 254
 DEFAULT_MAX_CHARS = 512
@@ -108,3 +113,14 @@ def link_hosts(text: Column | str) -> Column:
 
     found = F.transform(F.regexp_extract_all(_col(text), F.lit(LINK_PATTERN), F.lit(1)), host)
     return F.array_distinct(F.filter(found, lambda h: h != ""))
+
+
+def wording(text: Column | str) -> Column:
+    """What is left of a text when the details that senders vary are taken out.
+
+    The text is cleaned and lower-cased, links end with their host, each word that holds a digit
+    becomes ``#``, and white space becomes single blanks. Null text gives null.
+    """
+    plain = F.regexp_replace(F.lower(clean_text(text)), LINK_DETAILS, "$1")
+    plain = F.regexp_replace(plain, NUMBER_WORD, "#")
+    return F.trim(F.regexp_replace(plain, f"[{WHITESPACE_CHARS}]+", " "))

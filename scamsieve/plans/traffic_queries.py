@@ -1,15 +1,18 @@
-"""Named queries about how messages come in: bursts of a sender, and how many different texts there are."""
+"""Named queries about how messages come in: bursts of a sender, how many different texts there are,
+and scams that many messages word alike."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scamsieve.functions.text import wording
 from scamsieve.plans import score as SC
 from scamsieve.session import folder_key, run_dir
 from scamsieve.sources.tables import read_table, table_path, write_table
 
 GAP = "30 minutes"
+CAMPAIGN_SIZE = 3
 
 
 def sender_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +54,36 @@ def distinct_texts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.select(
         "channel", "day", F.hll_sketch_estimate("texts").alias("distinct_texts"), F.hll_sketch_estimate(so_far).alias("distinct_texts_so_far")
     )
+
+
+def find_campaigns(messages: DataFrame, size: int = CAMPAIGN_SIZE) -> DataFrame:
+    """Wordings (a digest each) that at least ``size`` rows of ``messages`` share: how many messages and
+    senders, when first and last sent, and the smallest msg_id as an example.
+
+    ``messages`` (msg_id, sender, sent_at, wording) hold a message once. They are counted by sender
+    first, so that a campaign of a third of all messages is not gathered in one task.
+    """
+    by_sender = messages.groupBy("wording", "sender").agg(
+        F.count("*").alias("messages"), F.min("sent_at").alias("first_sent_at"),
+        F.max("sent_at").alias("last_sent_at"), F.min("msg_id").alias("msg_id"),
+    )
+    return by_sender.groupBy("wording").agg(
+        F.sum("messages").alias("messages"), F.count("sender").alias("senders"), F.min("first_sent_at").alias("first_sent_at"),
+        F.max("last_sent_at").alias("last_sent_at"), F.min("msg_id").alias("msg_id"),
+    ).where(F.col("messages") >= size)
+
+
+def scam_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Scams that at least three messages word alike but for numbers and links, with an example of each.
+
+    Blocking a number does not stop a campaign that goes on from others; its wording gives it away.
+    A message counts once, as last delivered. Messages without a sender count, but not as a sender.
+    """
+    model = SC.load_fixed_model(spark, table_path(folder, "token_weights"))
+    inbound = read_table(spark, folder, "inbound_messages")
+    scored = model.append_logits(inbound, "text", "logits")
+    delivery = F.struct("arrived_at", "sender", "sent_at", (F.get("logits", 1) > 0).alias("scam"), F.md5(wording("text")).alias("wording"))
+    latest = scored.groupBy("msg_id").agg(F.max(delivery).alias("last")).select("msg_id", "last.*")
+    campaigns = write_table(find_campaigns(latest.where("scam")), run_dir(spark, "campaigns", folder_key(folder)))
+    examples = inbound.join(campaigns.select("msg_id"), "msg_id").groupBy("msg_id").agg(F.max_by("text", "arrived_at").alias("example"))
+    return campaigns.join(examples, "msg_id").select("msg_id", "example", "messages", "senders", "first_sent_at", "last_sent_at")

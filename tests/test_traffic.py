@@ -1,8 +1,9 @@
-"""Distinct texts from sketches against exact counts; bursts of senders on odd rows."""
+"""Distinct texts from sketches against exact counts; bursts of senders and campaigns on odd rows."""
 
 from __future__ import annotations
 
 from oracle import assert_same, duckdb_frame
+from scamsieve.functions.text import wording
 from scamsieve.plans import traffic_queries as TQ
 from scamsieve.plans import traffic_sql
 
@@ -23,3 +24,26 @@ def test_distinct_texts(spark, sf001):
     assert got.keys() == want.keys()
     for key, counts in want.items():
         assert all(abs(a - b) <= 0.03 * b for a, b in zip(got[key], counts)), key
+
+
+def test_scam_campaigns_on_odd_rows(spark, odd):
+    assert_same(TQ.scam_campaigns(spark, odd), odd, traffic_sql.SCAM_CAMPAIGNS_SQL)
+
+
+def test_wording(spark):
+    # Messages made up for the test.
+    cases = [
+        ("Pay 12.50 now:\n http://Win.example/a?b=1  or lose A7-x", "pay # now: http://win.example or lose #"),
+        ("\0\u00a0pay\u00a099 NOW: http://win.example/zz or lose B8", "pay # now: http://win.example or lose #"),
+        ("x" * 500_000 + " 7", "x" * 500_000 + " #"), ("  ", ""), ("", ""), (None, None), ("http://h1.example/q", "#"),
+    ]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "i int, text string")
+    got = {r["i"]: r["w"] for r in rows.select("i", wording("text").alias("w")).collect()}
+    assert [got[i] for i in range(len(cases))] == [want for _, want in cases]
+
+
+def test_campaigns_count_messages_and_senders(spark):
+    rows = [(1, "a", "w"), (2, "a", "w"), (3, None, "w"), (4, "b", "v"), (5, "b", "v"), (6, "c", None)]
+    messages = spark.createDataFrame(rows, "msg_id long, sender string, wording string").selectExpr("*", "timestamp_seconds(msg_id) AS sent_at")
+    found = TQ.find_campaigns(messages).select("wording", "messages", "senders", "msg_id").collect()
+    assert [tuple(r) for r in found] == [("w", 3, 1, 1)]
