@@ -9,7 +9,8 @@ extended to their full length and compared by hash.
 
 Documents are dealt out once by a hash of their id. Each part sends every distinct hash one
 time, however many of its documents hold it, so that a passage in a third of all documents
-costs no more than one for each part.
+costs no more than one for each part. The hashes that one part sends to another are packed into
+one row, and no hashes make no row: there are never more rows than hashes, however many the parts.
 """
 
 from __future__ import annotations
