@@ -14,6 +14,7 @@ import codecs
 import os
 import re
 from functools import lru_cache, partial
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -66,6 +67,8 @@ class Codec:
         surfaces = {i: name.encode() for i, name in names.items()} | {library.unk_id(): UNKNOWN}
         surfaces.update((i, bytes((b,))) for b, i in enumerate(self.byte_ids))
         self.surfaces = [surfaces.get(i, b"") for i in every]
+        # At the start of a text a piece loses the blank that encoding puts there; the id of a blank's byte does not.
+        self.openings = {i: name.removeprefix(" ").encode() for i, name in names.items() if name.startswith(" ")}
 
     def _bytes_of(self, letter: str) -> bytes:
         return b"".join(self.byte_ids[b].to_bytes(4, "little") for b in letter.encode())
@@ -116,10 +119,13 @@ class Codec:
 
     def decode(self, ids: bytes) -> bytes:
         """The text in UTF-8; each byte that is not part of a character becomes U+FFFD."""
-        found = [*filter(None, map(self.surfaces.__getitem__, np.frombuffer(ids, "<u4").tolist()))]
-        if found and found[0] is not UNKNOWN:  # the blank that encoding puts before a text
-            found[0] = found[0].removeprefix(b" ")
-        return b"".join(found).decode(errors="each byte").encode()
+        numbers = np.frombuffer(ids, "<u4").tolist()
+        found = [*map(self.surfaces.__getitem__, numbers)]
+        first = next((k for k, surface in enumerate(found) if surface), None)
+        if first is not None:
+            found[first] = self.openings.get(numbers[first], found[first])
+        runs = (b"".join(run) for shown, run in groupby(found, bool) if shown)  # no character spans a begin or end id
+        return b"".join([run.decode(errors="each byte").encode() for run in runs])
 
 
 class _Words(dict):

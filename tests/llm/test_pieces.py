@@ -7,7 +7,7 @@ import hashlib
 import numpy as np
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from scamsieve.llm import pieces
@@ -32,6 +32,9 @@ def test_ids_equal_the_library(codecs, text):
 
 @settings(max_examples=500, deadline=None)
 @given(ids=st.lists(st.integers(0, 300) | st.integers(0, 31_999), max_size=12))
+@example(ids=[35])  # the byte of a blank
+@example(ids=[1, 35, 35, 300])
+@example(ids=[197, 1, 131])  # the two bytes of a character, apart
 def test_any_ids_decode_as_in_the_library(codecs, ids):
     _, codec, library = codecs
     assert codec.decode(np.array(ids, "<u4").tobytes()) == library.decode(ids).encode()
