@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scamsieve.functions.text import wording
 from scamsieve.plans import score as SC
+from scamsieve.plans.evaluate import Scorer
 from scamsieve.session import folder_key, run_dir
 from scamsieve.sources.tables import read_table, table_path, write_table
 
@@ -73,6 +74,16 @@ def find_campaigns(messages: DataFrame, size: int = CAMPAIGN_SIZE) -> DataFrame:
     ).where(F.col("messages") >= size)
 
 
+def latest_wordings(model: Scorer, inbound: DataFrame) -> DataFrame:
+    """(msg_id, arrived_at, sender, sent_at, scam, wording) of each message, as last delivered.
+
+    Only scams have their wording taken, which costs more than to score them.
+    """
+    scored = model.append_logits(inbound, "text", "logits").withColumn("scam", F.get("logits", 1) > 0)
+    delivery = F.struct("arrived_at", "sender", "sent_at", "scam", F.when(F.col("scam"), F.md5(wording("text"))).alias("wording"))
+    return scored.groupBy("msg_id").agg(F.max(delivery).alias("last")).select("msg_id", "last.*")
+
+
 def scam_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     """Scams that at least three messages word alike but for numbers and links, with an example of each.
 
@@ -81,9 +92,7 @@ def scam_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     """
     model = SC.load_fixed_model(spark, table_path(folder, "token_weights"))
     inbound = read_table(spark, folder, "inbound_messages")
-    scored = model.append_logits(inbound, "text", "logits")
-    delivery = F.struct("arrived_at", "sender", "sent_at", (F.get("logits", 1) > 0).alias("scam"), F.md5(wording("text")).alias("wording"))
-    latest = scored.groupBy("msg_id").agg(F.max(delivery).alias("last")).select("msg_id", "last.*")
-    campaigns = write_table(find_campaigns(latest.where("scam")), run_dir(spark, "campaigns", folder_key(folder)))
+    campaigns = find_campaigns(latest_wordings(model, inbound).where("scam"))
+    campaigns = write_table(campaigns, run_dir(spark, "campaigns", folder_key(folder)))
     examples = inbound.join(campaigns.select("msg_id"), "msg_id").groupBy("msg_id").agg(F.max_by("text", "arrived_at").alias("example"))
     return campaigns.join(examples, "msg_id").select("msg_id", "example", "messages", "senders", "first_sent_at", "last_sent_at")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from oracle import assert_same, duckdb_frame
 from scamsieve.functions.text import wording
+from scamsieve.operators.fixed_model import TokenWeightModel
 from scamsieve.plans import traffic_queries as TQ
 from scamsieve.plans import traffic_sql
 
@@ -47,3 +48,13 @@ def test_campaigns_count_messages_and_senders(spark):
     messages = spark.createDataFrame(rows, "msg_id long, sender string, wording string").selectExpr("*", "timestamp_seconds(msg_id) AS sent_at")
     found = TQ.find_campaigns(messages).select("wording", "messages", "senders", "msg_id").collect()
     assert [tuple(r) for r in found] == [("w", 3, 1, 1)]
+
+
+def test_only_scams_have_their_wording_taken(spark):
+    # Messages made up for the test.
+    rows = [(1, "a", "You win 5", 1), (1, "a", "Hello", 2), (2, "b", "You win 7", 1), (3, "c", None, 1)]
+    messages = spark.createDataFrame(rows, "msg_id long, sender string, text string, t long").selectExpr(
+        "*", "timestamp_seconds(t) AS sent_at", "timestamp_seconds(t) AS arrived_at"
+    )
+    latest = TQ.latest_wordings(TokenWeightModel((("win", 5.0),)), messages).selectExpr("msg_id", "scam", "wording = md5('you win #')")
+    assert sorted(map(tuple, latest.collect())) == [(1, False, None), (2, True, True), (3, None, None)]
