@@ -114,12 +114,13 @@ def fingerprint(text: PrefixHashes) -> Fingerprint:
 
 
 def likeness(a: Fingerprint, b: Fingerprint) -> float:
-    """Estimated share of windows that two texts have in common, 1 for equal texts."""
+    """Estimated share of windows that two texts have in common; 1 for equal texts alone."""
     if a[:2] == b[:2]:
         return 1.0
     either = np.union1d(a.sketch, b.sketch)[:SKETCH]
     both = np.intersect1d(np.intersect1d(a.sketch, b.sketch), either)
-    return len(both) / max(1, len(either))
+    # Texts that repeat the same passages differ even where all their windows are the same.
+    return min(len(both) / max(1, len(either)), SKETCH / (SKETCH + 1))
 
 
 @lru_cache(maxsize=2)

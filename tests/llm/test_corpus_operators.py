@@ -165,6 +165,7 @@ def test_mix(spark):
 def test_fingerprints(spark):
     texts = [row[1] for row in made_up_docs()]
     pairs = [(i, a, b) for i, (a, b) in enumerate(zip(texts, [*texts[1:], texts[0]]))]
+    pairs.append((len(pairs), "abc" * 40, "abc" * 50))  # all windows the same
     pairs += [(len(pairs), texts[0], texts[0][:50] + "#" + texts[0][51:]), (len(pairs) + 1, None, "")]
     rows = spark.createDataFrame(pairs, "id long, a string, b string")
     got = {r["id"]: r["found"] for r in rows.select("id", fingerprints.compare(F.col("a"), F.col("b"), F.col("a")).alias("found")).collect()}
